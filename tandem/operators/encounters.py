@@ -79,7 +79,10 @@ def unordered_row_pairs(weighted: DataFrame, window_s: int = DEFAULT_WINDOW_S) -
         & (F.col("car_a") != F.col("car_b"))
         & ((same_bucket & (F.col("car_a") < F.col("car_b"))) | ~same_bucket)
     )
-    return a.join(b, ["road_id", "bucket"]).where(cond).select(
+    # Both sides are the whole log: a broadcast would copy it to every executor, so
+    # the join is pinned to a sort-merge join (which spills, and which AQE splits
+    # when one bucket is skewed) even when its compressed shuffle output looks small.
+    return a.join(b.hint("merge"), ["road_id", "bucket"]).where(cond).select(
         "road_id", "ts_a", "car_a", "w_a", "ts_b", "car_b", "w_b"
     )
 
