@@ -69,7 +69,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     Files are read whole (``wholetext``) so each line keeps its position and its
     carriage return; one file is one task, which matches how export files arrive.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.input_file_name().alias("source_file"), F.col("value")
     )
     lines = files.select(
