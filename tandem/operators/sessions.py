@@ -109,15 +109,27 @@ def session_rows(rows: DataFrame, gap_s: int = DEFAULT_GAP_S, block_s: int = DEF
     )
 
 
-def sessions(rows: DataFrame, gap_s: int = DEFAULT_GAP_S, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
-    """One row per session: ``road_id, start_ts, end_ts, n_rows, n_cars`` (lone rows included)."""
+def _per_car(rows: DataFrame, gap_s: int, block_s: int) -> DataFrame:
+    """Per session and car: first and last ts and row count (map-side combined)."""
     return (
         session_rows(rows, gap_s, block_s)
+        .groupBy("road_id", "session_start", "car_id")
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n"))
+    )
+
+
+def sessions(rows: DataFrame, gap_s: int = DEFAULT_GAP_S, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
+    """One row per session: ``road_id, start_ts, end_ts, n_rows, n_cars`` (lone rows included).
+
+    Rows are first combined per car, so distinct cars are a plain count.
+    """
+    return (
+        _per_car(rows, gap_s, block_s)
         .groupBy("road_id", F.col("session_start").alias("start_ts"))
         .agg(
-            F.max("ts").alias("end_ts"),
-            F.count(F.lit(1)).alias("n_rows"),
-            F.countDistinct("car_id").alias("n_cars"),
+            F.max("last_ts").alias("end_ts"),
+            F.sum("n").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_cars"),
         )
     )
 
@@ -135,11 +147,7 @@ def baskets(
     list is only as long as its distinct cars. ``drop_last_session`` removes each
     road's last session before the two-row rule, as the original job did.
     """
-    per_car = (
-        session_rows(rows, gap_s, block_s)
-        .groupBy("road_id", "session_start", "car_id")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n"))
-    )
+    per_car = _per_car(rows, gap_s, block_s)
     out = (
         per_car.groupBy("road_id", F.col("session_start").alias("start_ts"))
         .agg(
