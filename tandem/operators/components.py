@@ -93,14 +93,25 @@ def connected_components(
     return members.unionByName(roots)
 
 
-def convoys(pairs: DataFrame, by_level: bool = True, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def convoys(
+    pairs: DataFrame,
+    by_level: bool = True,
+    max_rounds: int = DEFAULT_MAX_ROUNDS,
+    drop_last_level: bool = False,
+) -> DataFrame:
     """Merge companion pairs into convoys (connected groups of cars).
 
     With ``by_level`` (the default) only pairs with equal ``repeat_num`` connect and
     each count is a level: output ``repeat_num, convoy_id, cars``. Otherwise all
     pairs connect whatever their counts: output ``convoy_id, cars, max_repeat_num``.
     ``convoy_id`` is the smallest car and ``cars`` are ascending.
+
+    ``drop_last_level`` leaves out the lowest level, as the original single-machine
+    merge did (it saved a level only when the next count began).
     """
+    if drop_last_level:
+        lowest = pairs.agg(F.min("repeat_num").alias("repeat_num"))
+        pairs = pairs.join(lowest, "repeat_num", "left_anti")
     edges = pairs.select(
         F.col("repeat_num"), F.col("car_id1").alias("src"), F.col("car_id2").alias("dst")
     )

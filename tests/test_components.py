@@ -86,3 +86,8 @@ def test_membership_and_levels(spark):
     assert member[362235] == (2, 399)
     levels = {r["repeat_num"]: (r["n_pairs"], r["n_cars"]) for r in cc.count_levels(pairs).collect()}
     assert levels[420] == (2, 3) and levels[1280] == (1, 2)
+
+
+def test_drop_last_level_reproduces_the_original_merge(spark):
+    got = cc.convoys(pairs_df(spark, sample_pairs()), drop_last_level=True).collect()
+    assert len(got) == 7 and 380 not in {r["repeat_num"] for r in got}
