@@ -29,21 +29,37 @@ DEFAULT_GAP_S = 60
 DEFAULT_BLOCK_S = 3600
 
 
+def plate_rows(sightings: DataFrame, car: str = "car_id", road: str = "road_id") -> DataFrame:
+    """``(road_id, ts, car_id)`` rows with a non-null car, repeats still in.
+
+    The operators below count equal rows once: they drop repeats inside their
+    ``(road_id, block)`` partitions, so deduplicating costs no shuffle of its own.
+    """
+    return sightings.where(F.col(car).isNotNull()).select(
+        F.col(road).alias("road_id"), "ts", F.col(car).alias("car_id")
+    )
+
+
 def distinct_rows(sightings: DataFrame, car: str = "car_id", road: str = "road_id") -> DataFrame:
     """Distinct ``(road_id, ts, car_id)`` rows with a non-null car; equal rows count once."""
-    return (
-        sightings.where(F.col(car).isNotNull())
-        .select(F.col(road).alias("road_id"), "ts", F.col(car).alias("car_id"))
-        .dropDuplicates(["road_id", "ts", "car_id"])
-    )
+    return plate_rows(sightings, car, road).dropDuplicates(["road_id", "ts", "car_id"])
 
 
 def _blocked(rows: DataFrame, block_s: int) -> DataFrame:
-    """Rows with ``block`` and ``prev_in_block`` (predecessor ts within the block)."""
+    """Distinct rows with ``block`` and ``prev_in_block`` (predecessor ts within the block).
+
+    One shuffle by ``(road_id, block)`` serves the deduplication, the block window
+    and the per-block summary.
+    """
     if block_s <= 0:
         raise ValueError("block_s must be positive")
     w = Window.partitionBy("road_id", "block").orderBy("ts", "car_id")
-    return rows.withColumn("block", floor_div("ts", block_s)).withColumn("prev_in_block", F.lag("ts").over(w))
+    return (
+        rows.withColumn("block", floor_div("ts", block_s))
+        .repartition("road_id", "block")
+        .dropDuplicates(["road_id", "block", "ts", "car_id"])
+        .withColumn("prev_in_block", F.lag("ts").over(w))
+    )
 
 
 def _block_edges(blocked: DataFrame) -> DataFrame:
@@ -58,7 +74,7 @@ def _block_edges(blocked: DataFrame) -> DataFrame:
 def headways(rows: DataFrame, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
     """Add ``gap``: seconds since the previous row of the road (null for its first row).
 
-    ``rows`` are distinct ``(road_id, ts, car_id)``; see :func:`distinct_rows`.
+    ``rows`` are ``(road_id, ts, car_id)``; equal rows count once.
     """
     blocked = _blocked(rows, block_s)
     edges = _block_edges(blocked).select("road_id", "block", "prev_block_last")
@@ -69,7 +85,7 @@ def headways(rows: DataFrame, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
 
 
 def session_rows(rows: DataFrame, gap_s: int = DEFAULT_GAP_S, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
-    """Add ``session_start`` (the first ts of the row's session) to distinct rows."""
+    """Distinct rows with ``session_start``, the first ts of the row's session."""
     if gap_s <= 0:
         raise ValueError("gap_s must be positive")
     blocked = _blocked(rows, block_s)

@@ -74,7 +74,7 @@ SELECT '(' || car_id || ',' || count(*) || ')' AS line FROM members GROUP BY car
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ss.distinct_rows(read_sightings(spark, data_dir))
+    return ss.plate_rows(read_sightings(spark, data_dir))
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def itemset_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def _text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows parsed as the basket jobs did: ids kept as text, distinct (car, road, ts)."""
     parsed = parse_sighting_lines_stripped(read_lines(spark, data_dir))
-    return ss.distinct_rows(parsed.select("car", "road", "ts"), car="car", road="road")
+    return ss.plate_rows(parsed.select("car", "road", "ts"), car="car", road="road")
 
 
 def companion_sets_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

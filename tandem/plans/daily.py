@@ -13,7 +13,7 @@ from tandem.functions.text import normalize_text
 from tandem.functions.time import SECONDS_PER_DAY, day_start, epoch_seconds, utc_day
 from tandem.operators import prune as pr
 from tandem.operators.ordering import day_ordered
-from tandem.operators.sessions import distinct_rows, headways
+from tandem.operators.sessions import headways, plate_rows
 from tandem.session import output_dir
 from tandem.sources.sinks import write_partitioned
 from tandem.sources.tables import read_sighting_log, read_sightings, read_table, with_day
@@ -227,7 +227,7 @@ def approx_headway_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     Headways come from the block-distributed ordering; the quantile sketch merges
     partial aggregates, so no road is ever gathered in one place.
     """
-    gaps = headways(distinct_rows(read_sightings(spark, data_dir))).where(F.col("gap").isNotNull())
+    gaps = headways(plate_rows(read_sightings(spark, data_dir))).where(F.col("gap").isNotNull())
     q = F.percentile_approx("gap", [0.5, 0.9], accuracy)
     return gaps.groupBy("road_id").agg(F.count(F.lit(1)).alias("n_gaps"), q.alias("_q")).select(
         "road_id", "n_gaps", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p90")
@@ -247,4 +247,4 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str, accuracy: int = 100
 
 def headways_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds since the previous sighting at the same intersection (null for the first)."""
-    return headways(distinct_rows(read_sightings(spark, data_dir)))
+    return headways(plate_rows(read_sightings(spark, data_dir)))
