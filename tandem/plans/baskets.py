@@ -111,9 +111,11 @@ def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.item_support(_baskets(spark, data_dir))
 
 
-def _write_supports(spark: SparkSession, supports: DataFrame, name: str, item: str) -> DataFrame:
+def _write_supports(
+    spark: SparkSession, supports: DataFrame, name: str, item: str, out: str | None = None
+) -> DataFrame:
     """Store supports, write ``(car,n)`` lines and a one-line count report; return the stored copy."""
-    out = output_dir(spark, name)
+    out = output_dir(spark, name, out)
     supports.write.mode("overwrite").parquet(f"{out}/supports")
     stored = spark.read.parquet(f"{out}/supports")
     write_lines(stored.select(support_line(item, "support").alias("line")), "line", f"{out}/support-lines")
@@ -123,10 +125,12 @@ def _write_supports(spark: SparkSession, supports: DataFrame, name: str, item: s
     return stored
 
 
-def frequent_cars(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+def frequent_cars(
+    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, out: str | None = None
+) -> DataFrame:
     """Cars found in at least ``min_count`` baskets, with support; writes lines and the count."""
     supports = mining.frequent_cars(_baskets(spark, data_dir), min_count)
-    return _write_supports(spark, supports, "frequent_cars", "car_id")
+    return _write_supports(spark, supports, "frequent_cars", "car_id", out)
 
 
 def frequent_car_count(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
@@ -146,8 +150,8 @@ def support_lines(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT
     return stored
 
 
-def _mine(spark: SparkSession, baskets_df: DataFrame, name: str) -> DataFrame:
-    out = output_dir(spark, name)
+def _mine(spark: SparkSession, baskets_df: DataFrame, name: str, out: str | None = None) -> DataFrame:
+    out = output_dir(spark, name, out)
     baskets_df.select("cars").write.mode("overwrite").parquet(f"{out}/baskets")
     stored_baskets = spark.read.parquet(f"{out}/baskets")
     sets = mining.frequent_itemsets(stored_baskets, min_support=MIN_SUPPORT)
@@ -157,13 +161,13 @@ def _mine(spark: SparkSession, baskets_df: DataFrame, name: str) -> DataFrame:
     return stored
 
 
-def companion_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def companion_sets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sets of cars found together in at least 1% of baskets; writes ``[[a, b]],freq`` lines.
 
     Baskets are stored first (a written table cuts the lineage), then FP-Growth
     mines them.
     """
-    return _mine(spark, _baskets(spark, data_dir), "companion_sets")
+    return _mine(spark, _baskets(spark, data_dir), "companion_sets", out)
 
 
 def itemset_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,9 +102,11 @@ def _level_labels(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     return cc.connected_components(edges, ["repeat_num"])
 
 
-def _convoys_from_pairs(spark: SparkSession, pairs: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
+def _convoys_from_pairs(
+    spark: SparkSession, pairs: DataFrame, name: str, mode: str = "overwrite", out: str | None = None
+) -> DataFrame:
     """Solve all levels, store the convoys and write ``[car,...]n`` lines sorted by count."""
-    out = output_dir(spark, name)
+    out = output_dir(spark, name, out)
     stored_pairs = _stored(spark, pairs, f"{out}/pairs")
     convoys = cc.convoys(stored_pairs, by_level=True)
     stored = _stored(spark, convoys, f"{out}/convoys")
@@ -113,9 +115,9 @@ def _convoys_from_pairs(spark: SparkSession, pairs: DataFrame, name: str, mode:
     return stored.select("repeat_num", "convoy_id", "cars")
 
 
-def convoys(spark: SparkSession, data_dir: str) -> DataFrame:
+def convoys(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Convoys of frequent companion pairs, one set of groups per count level; writes convoy lines."""
-    return _convoys_from_pairs(spark, _companion_pairs(spark, data_dir), "convoys")
+    return _convoys_from_pairs(spark, _companion_pairs(spark, data_dir), "convoys", out=out)
 
 
 def convoys_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,17 +157,19 @@ def read_pair_files(spark: SparkSession, data_dir: str, table: str = "pair_lines
     return parse_pair_lines(lines)
 
 
-def convoys_from_pair_files(spark: SparkSession, data_dir: str, table: str = "pair_lines") -> DataFrame:
+def convoys_from_pair_files(
+    spark: SparkSession, data_dir: str, table: str = "pair_lines", out: str | None = None
+) -> DataFrame:
     """The separate merge step: read written pair files and merge equal-count pairs into convoys.
 
     A pair written in both directions or twice is one edge. Lines that do not parse
     are reported; convoy lines are written.
     """
     lines = read_lines(spark, data_dir, table)
-    out = output_dir(spark, "convoys_from_pair_files")
+    out = output_dir(spark, "convoys_from_pair_files", out)
     unparsed_pair_lines(lines).write.mode("overwrite").parquet(f"{out}/unparsed")
     pairs = parse_pair_lines(lines).select("car_id1", "car_id2", "repeat_num")
-    return _convoys_from_pairs(spark, pairs, "convoys_from_pair_files")
+    return _convoys_from_pairs(spark, pairs, "convoys_from_pair_files", out=f"{out}/merge")
 
 
 def pruned_convoys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,9 +122,9 @@ def drop_rare_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.drop_rare_cars(read_sightings(spark, data_dir)).select("car_id", "road_id", "ts", "day")
 
 
-def prune_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+def prune_sightings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Drop each day's busiest roads, then rare cars; writes the result partitioned by day."""
-    out = output_dir(spark, "prune_sightings")
+    out = output_dir(spark, "prune_sightings", out)
     write_partitioned(pr.prune(read_sightings(spark, data_dir)), f"{out}/pruned")
     return spark.read.parquet(f"{out}/pruned").select("car_id", "road_id", "ts", "day")
 

@@ -119,9 +119,9 @@ def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sightings(spark, data_dir)
 
 
-def _save_pairs(spark: SparkSession, pairs: DataFrame, name: str) -> DataFrame:
+def _save_pairs(spark: SparkSession, pairs: DataFrame, name: str, out: str | None = None) -> DataFrame:
     """Store pair counts, write the CRLF pair file from the stored copy, return the copy."""
-    out = output_dir(spark, name)
+    out = output_dir(spark, name, out)
     pairs.write.mode("overwrite").parquet(f"{out}/pairs")
     stored = spark.read.parquet(f"{out}/pairs")
     write_pair_file(stored, f"{out}/result-all")
@@ -149,18 +149,21 @@ def unordered_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.unordered_pair_counts(_sightings(spark, data_dir), WINDOW_S, MORE_THAN)
 
 
-def companion_pairs(spark: SparkSession, data_dir: str, more_than: int | str = MORE_THAN) -> DataFrame:
+def companion_pairs(
+    spark: SparkSession, data_dir: str, more_than: int | str = MORE_THAN, out: str | None = None
+) -> DataFrame:
     """The pair job: ordered pairs with more than ``more_than`` 90-second encounters.
 
     Writes the pair file (``[car1,car2,n]`` lines, CRLF, sorted by n descending).
     """
     more_than = enc.check_threshold(more_than)
     pairs = enc.pair_counts(_sightings(spark, data_dir), WINDOW_S, more_than)
-    return _save_pairs(spark, pairs, "companion_pairs")
+    return _save_pairs(spark, pairs, "companion_pairs", out)
 
 
 def companion_pairs_from_files(
-    spark: SparkSession, data_dir: str, more_than: int | str = MORE_THAN, lines_table: str = "sighting_lines"
+    spark: SparkSession, data_dir: str, more_than: int | str = MORE_THAN, lines_table: str = "sighting_lines",
+    out: str | None = None,
 ) -> DataFrame:
     """The pair job end to end from raw export lines.
 
@@ -170,7 +173,7 @@ def companion_pairs_from_files(
     """
     more_than = enc.check_threshold(more_than)
     lines = distinct_deliveries(read_lines(spark, data_dir, lines_table))
-    out = output_dir(spark, "companion_pairs_from_files")
+    out = output_dir(spark, "companion_pairs_from_files", out)
     quarantine_sighting_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
     rows = parse_sighting_lines(lines).select("car_id", "road_id", "ts")
     pairs = enc.pair_counts(rows, WINDOW_S, more_than)
@@ -247,16 +250,16 @@ def pair_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(pair_line("car_id1", "car_id2", "repeat_num").alias("line"), "repeat_num")
 
 
-def pruned_companion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def pruned_companion_pairs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Prune each day's 6 busiest roads and rare cars, then count pairs above 20.
 
     Writes the pruned sightings partitioned by day and the pair file.
     """
-    out = output_dir(spark, "pruned_companion_pairs")
+    out = output_dir(spark, "pruned_companion_pairs", out)
     write_partitioned(prune(_sightings(spark, data_dir)), f"{out}/pruned")
     pruned = spark.read.parquet(f"{out}/pruned").select("car_id", "road_id", "ts")
     pairs = enc.pair_counts(pruned, WINDOW_S, MORE_THAN)
-    return _save_pairs(spark, pairs, "pruned_companion_pairs")
+    return _save_pairs(spark, pairs, "pruned_companion_pairs", f"{out}/pair-file")
 
 
 __all__ = [

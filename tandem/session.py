@@ -58,8 +58,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of job ``name`` under the shared folder."""
+def output_dir(spark: SparkSession, name: str, out: str | None = None) -> str:
+    """``out`` when the caller names one, else a fresh folder for one run of job ``name``."""
+    if out:
+        return out.rstrip("/")
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/tandem-out/{name}/{uuid.uuid4().hex[:12]}"
 
