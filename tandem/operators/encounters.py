@@ -138,6 +138,65 @@ def daily_pair_counts(sightings: DataFrame, window_s: int = DEFAULT_WINDOW_S) ->
     return mirror(counts, keys=("day",))
 
 
+def pair_meetings(sightings: DataFrame, window_s: int = DEFAULT_WINDOW_S, more_than: int = 20) -> DataFrame:
+    """Per frequent ordered pair: how widely its encounters spread.
+
+    Columns ``car_id1, car_id2, repeat_num, n_days, n_roads, first_met_ts,
+    last_met_ts``: distinct UTC days (of an encounter's earlier row) and
+    intersections, the earliest and latest time of an encounter's rows. Pairs with
+    more than ``more_than`` encounters, both directions.
+    """
+    pairs = unordered_row_pairs(weighted_rows(sightings), window_s)
+    lo, hi, n = _canonical(pairs)
+    # combine per pair, road and day first, so the distinct counts see few rows
+    per_pair = (
+        pairs.select(
+            lo, hi, n, "road_id",
+            utc_day(F.least("ts_a", "ts_b")).alias("day"),
+            F.least("ts_a", "ts_b").alias("t0"), F.greatest("ts_a", "ts_b").alias("t1"),
+        )
+        .groupBy("car_id1", "car_id2", "road_id", "day")
+        .agg(F.sum("n").alias("n"), F.min("t0").alias("t0"), F.max("t1").alias("t1"))
+        .groupBy("car_id1", "car_id2")
+        .agg(
+            F.sum("n").alias("repeat_num"),
+            F.countDistinct("day").alias("n_days"),
+            F.countDistinct("road_id").alias("n_roads"),
+            F.min("t0").alias("first_met_ts"),
+            F.max("t1").alias("last_met_ts"),
+        )
+        .where(F.col("repeat_num") > check_threshold(more_than))
+    )
+    extra = ["n_days", "n_roads", "first_met_ts", "last_met_ts"]
+    both = F.array(
+        F.struct(F.col("car_id1"), F.col("car_id2"), "repeat_num", *extra),
+        F.struct(F.col("car_id2").alias("car_id1"), F.col("car_id1").alias("car_id2"), "repeat_num", *extra),
+    )
+    return per_pair.select(F.inline(both))
+
+
+def road_hotspots(sightings: DataFrame, window_s: int = DEFAULT_WINDOW_S, more_than: int = 20) -> DataFrame:
+    """Per intersection: encounters of frequent pairs there and how many such pairs meet there.
+
+    ``n_encounters`` counts ordered encounters (both directions) of pairs with more
+    than ``more_than`` encounters overall; ``n_pairs`` counts those pairs once each.
+    """
+    pairs = unordered_row_pairs(weighted_rows(sightings), window_s)
+    lo, hi, n = _canonical(pairs)
+    keyed = pairs.select("road_id", lo, hi, n)
+    frequent = (
+        keyed.groupBy("car_id1", "car_id2").agg(F.sum("n").alias("repeat_num"))
+        .where(F.col("repeat_num") > check_threshold(more_than))
+        .select("car_id1", "car_id2")
+    )
+    return (
+        keyed.join(frequent, ["car_id1", "car_id2"], "left_semi")
+        .groupBy("road_id", "car_id1", "car_id2").agg(F.sum("n").alias("n"))
+        .groupBy("road_id")
+        .agg((F.sum("n") * 2).alias("n_encounters"), F.count(F.lit(1)).alias("n_pairs"))
+    )
+
+
 def _repeat(df: DataFrame, times: Column) -> DataFrame:
     """Repeat each row ``times`` times (bag semantics for weighted rows)."""
     return df.withColumn("_rep", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).drop("_rep")

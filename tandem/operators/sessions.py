@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tandem.functions.time import floor_div
 
 DEFAULT_GAP_S = 60
-DEFAULT_BLOCK_S = 3600
+DEFAULT_BLOCK_S = 900
 
 
 def plate_rows(sightings: DataFrame, car: str = "car_id", road: str = "road_id") -> DataFrame:

@@ -115,6 +115,22 @@ FROM enc GROUP BY car_id1, car_id2 HAVING count(*) > 20
 """
 
 
+PAIR_MEETING_DAYS_SQL = _ENCOUNTERS_CTE + """
+SELECT car_id1, car_id2, count(*) AS repeat_num,
+       count(DISTINCT floor(least(ts1, ts2) / 86400)) AS n_days,
+       count(DISTINCT road_id) AS n_roads,
+       min(least(ts1, ts2)) AS first_met_ts, max(greatest(ts1, ts2)) AS last_met_ts
+FROM enc GROUP BY car_id1, car_id2 HAVING count(*) > 20
+"""
+
+ROAD_PAIR_HOTSPOTS_SQL = _ENCOUNTERS_CTE + """,
+freq AS (SELECT car_id1, car_id2 FROM enc GROUP BY 1, 2 HAVING count(*) > 20)
+SELECT road_id, count(*) AS n_encounters, count(DISTINCT least(car_id1, car_id2) || '-' || greatest(car_id1, car_id2)) AS n_pairs
+FROM enc WHERE (car_id1, car_id2) IN (SELECT car_id1, car_id2 FROM freq)
+GROUP BY road_id
+"""
+
+
 def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sightings(spark, data_dir)
 
@@ -216,6 +232,20 @@ def watchlist_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("car_id", "companion_id", "repeat_num")
 
 
+def pair_meeting_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per frequent pair: days and intersections where they met, first and last meeting.
+
+    Tells daily commuters (many days, few roads) from one-off convoys (one day,
+    many roads).
+    """
+    return enc.pair_meetings(_sightings(spark, data_dir), WINDOW_S, MORE_THAN)
+
+
+def road_pair_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per intersection: encounters of frequent pairs there and the number of such pairs."""
+    return enc.road_hotspots(_sightings(spark, data_dir), WINDOW_S, MORE_THAN)
+
+
 def sightings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: rows, cars, roads, UTC days and the highest 90-second pair count.
 
@@ -273,7 +303,9 @@ __all__ = [
     "frequent_encounters",
     "pair_count_lines",
     "pair_counts",
+    "pair_meeting_days",
     "pruned_companion_pairs",
+    "road_pair_hotspots",
     "sightings_summary",
     "top_pairs",
     "trip_pair_counts",

@@ -91,3 +91,21 @@ def test_membership_and_levels(spark):
 def test_drop_last_level_reproduces_the_original_merge(spark):
     got = cc.convoys(pairs_df(spark, sample_pairs()), drop_last_level=True).collect()
     assert len(got) == 7 and 380 not in {r["repeat_num"] for r in got}
+
+
+def test_convoys_within_a_level_are_disjoint(spark):
+    rnd = random.Random(8)
+    rows = []
+    for level in (30, 40):
+        for _ in range(120):
+            a, b = rnd.randint(1, 150), rnd.randint(1, 150)
+            if a != b:
+                rows += [(a, b, level), (b, a, level)]
+    got = cc.convoys(pairs_df(spark, rows)).collect()
+    for level in (30, 40):
+        seen = set()
+        for r in got:
+            if r["repeat_num"] == level:
+                assert not seen & set(r["cars"])
+                seen |= set(r["cars"])
+                assert r["convoy_id"] == min(r["cars"]) and len(r["cars"]) >= 2

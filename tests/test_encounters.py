@@ -141,3 +141,13 @@ def test_no_cartesian_or_python_in_band_join(spark):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
     assert "SortMergeJoin" in plan
+
+
+def test_results_ignore_row_order_and_partitioning(spark):
+    rnd = random.Random(21)
+    rows = [(rnd.randint(1, 10), rnd.randint(1, 3), rnd.randint(0, 900)) for _ in range(200)]
+    base = sorted(tuple(r) for r in enc.pair_counts(sightings_df(spark, rows)).collect())
+    shuffled = list(reversed(rows))
+    for parts in (1, 7):
+        df = sightings_df(spark, shuffled).repartition(parts)
+        assert sorted(tuple(r) for r in enc.pair_counts(df).collect()) == base

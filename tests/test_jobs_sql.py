@@ -36,6 +36,8 @@ CASES = [
     (pairs.watchlist_companions, pairs.WATCHLIST_COMPANIONS_SQL),
     (pairs.sightings_summary, pairs.SIGHTINGS_SUMMARY_SQL),
     (pairs.pair_count_lines, pairs.PAIR_COUNT_LINES_SQL),
+    (pairs.pair_meeting_days, pairs.PAIR_MEETING_DAYS_SQL),
+    (pairs.road_pair_hotspots, pairs.ROAD_PAIR_HOTSPOTS_SQL),
     (baskets.headways, daily.HEADWAYS_SQL),
     (baskets.sessions, baskets.SESSIONS_SQL),
     (baskets.baskets, baskets.BASKETS_SQL),

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from conftest import sightings_df
@@ -116,3 +117,12 @@ def test_largest_baskets_and_sizes(spark):
     assert sizes == {3: 1, 1: 1, 2: 2}
     top = ss.largest_baskets(b, 2).collect()
     assert [(r["rank"], r["road_id"], r["start_ts"]) for r in top] == [(1, 10, 100), (2, 10, 800)]
+
+
+def test_session_windows_are_partitioned(spark):
+    rows = ss.plate_rows(sightings_df(spark, SESSION_ROWS))
+    plan = ss.baskets(rows)._jdf.queryExecution().executedPlan().toString()
+    specs = re.findall(r"Window \[.*?\], \[(.*?)\]", plan)
+    assert specs and all(s.strip() for s in specs)  # every window has partition keys
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
+        assert bad not in plan
