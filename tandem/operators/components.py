@@ -53,14 +53,15 @@ def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame, keys: list[str]) -> bool:
-    """True when every edge points to a root and every node has one pointer."""
-    roots_pointing = edges.join(
+    """True when every edge points to a root and every node has one pointer (one action)."""
+    pointing_to_non_root = edges.join(
         edges.select(*keys, F.col("src").alias("dst")).distinct(), [*keys, "dst"], "left_semi"
+    ).select(F.lit(1).alias("bad"))
+    several_pointers = (
+        edges.groupBy(*keys, "src").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1)
+        .select(F.lit(1).alias("bad"))
     )
-    if roots_pointing.limit(1).count() > 0:
-        return False
-    multi = edges.groupBy(*keys, "src").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1)
-    return multi.limit(1).count() == 0
+    return not pointing_to_non_root.unionByName(several_pointers).take(1)
 
 
 def connected_components(
