@@ -6,6 +6,8 @@ and stay exact for any 64-bit timestamp.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,17 +26,16 @@ def floor_div(c: Column | str, n: int) -> Column:
     return F.call_function("div", x - F.pmod(x, F.lit(n)), F.lit(n)).cast("long")
 
 
-def utc_day(ts: Column | str) -> Column:
-    """UTC calendar date of epoch seconds."""
-    return F.date_from_unix_date(floor_div(ts, SECONDS_PER_DAY).cast("int"))
+def utc_day(ts: Column | str, utc_offset_s: int = 0) -> Column:
+    """Calendar date of epoch seconds, in UTC or at a fixed offset from it (seconds east)."""
+    x = _col(ts) + F.lit(utc_offset_s) if utc_offset_s else _col(ts)
+    return F.date_from_unix_date(floor_div(x, SECONDS_PER_DAY).cast("int"))
 
 
 def day_start(day: str) -> int:
     """Epoch second at which the UTC day ``YYYY-MM-DD`` starts."""
-    import datetime as _dt
-
-    d = _dt.date.fromisoformat(day)
-    return (d - _dt.date(1970, 1, 1)).days * SECONDS_PER_DAY
+    d = dt.date.fromisoformat(day)
+    return (d - dt.date(1970, 1, 1)).days * SECONDS_PER_DAY
 
 
 def epoch_seconds(ts: Column | str) -> Column:

@@ -151,3 +151,32 @@ def test_results_ignore_row_order_and_partitioning(spark):
     for parts in (1, 7):
         df = sightings_df(spark, shuffled).repartition(parts)
         assert sorted(tuple(r) for r in enc.pair_counts(df).collect()) == base
+
+
+def test_hot_bucket_is_split_and_counts_stay_exact(spark):
+    # one intersection and one 90 s bucket hold most rows: AQE must split it
+    rnd = random.Random(5)
+    hot = [(rnd.randint(1, 40), 1, 9000 + rnd.randint(0, 89)) for _ in range(1500)]
+    rest = [(rnd.randint(1, 40), rnd.randint(2, 30), rnd.randint(0, 100000)) for _ in range(1500)]
+    rows = hot + rest
+    conf = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        df = enc.pair_counts(sightings_df(spark, rows).repartition(8))
+        got = collections.Counter({(r[0], r[1]): r[2] for r in df.collect()})
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "skew=true" in plan
+    assert got == brute_pairs(rows)
