@@ -8,14 +8,16 @@ cars, even when both rows are one car. Every session counts, each road's last to
 
 Distributed layout
 ------------------
-A window over a whole road would put the busiest intersection in one task. Rows are
-instead cut into time blocks ``(road_id, block)`` of ``block_s`` seconds and the
-window runs per block. What crosses a block edge is small and is carried by a
-per-block summary (one row per non-empty block): the previous non-empty block's
-last ``ts`` gives the exact predecessor of a block's first row, and the last
-session start of earlier blocks gives the session of rows before a block's first
-start. The summary window runs per road over blocks, a few thousand rows per road
-per year, whatever the traffic.
+Session borders depend only on each road's *distinct timestamps*: a time starts a
+session when the previous distinct time of its road is ``gap_s`` or more earlier.
+So the ordering work runs on stamps ``(road_id, ts)``, not on rows. Stamps are cut
+into blocks ``(road_id, block)`` of ``block_s`` seconds, and the windows run per
+block: a block holds at most ``block_s`` stamps, however many cars pass. What
+crosses a block edge is carried by a per-block summary (one row per non-empty
+block): the previous block's last time gives the predecessor of a block's first
+stamp, and the last session start of earlier blocks the session of stamps before a
+block's first start. Rows then take their stamp's session with an equi-join on
+``(road_id, ts)``, which AQE splits if one second is very busy.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ DEFAULT_BLOCK_S = 900
 def plate_rows(sightings: DataFrame, car: str = "car_id", road: str = "road_id") -> DataFrame:
     """``(road_id, ts, car_id)`` rows with a non-null car, repeats still in.
 
-    The operators below count equal rows once: they drop repeats inside their
-    ``(road_id, block)`` partitions, so deduplicating costs no shuffle of its own.
+    The operators below count equal rows once; their deduplication is a
+    map-side-combined aggregate, so a large group of copies shrinks before any shuffle.
     """
     return sightings.where(F.col(car).isNotNull()).select(
         F.col(road).alias("road_id"), "ts", F.col(car).alias("car_id")
@@ -45,86 +47,80 @@ def distinct_rows(sightings: DataFrame, car: str = "car_id", road: str = "road_i
     return plate_rows(sightings, car, road).dropDuplicates(["road_id", "ts", "car_id"])
 
 
-def _blocked(rows: DataFrame, block_s: int) -> DataFrame:
-    """Distinct rows with ``block`` and ``prev_in_block`` (predecessor ts within the block).
-
-    One shuffle by ``(road_id, block)`` serves the deduplication, the block window
-    and the per-block summary.
-    """
-    if block_s <= 0:
-        raise ValueError("block_s must be positive")
-    w = Window.partitionBy("road_id", "block").orderBy("ts", "car_id")
-    return (
-        rows.withColumn("block", floor_div("ts", block_s))
-        .repartition("road_id", "block")
-        .dropDuplicates(["road_id", "block", "ts", "car_id"])
-        .withColumn("prev_in_block", F.lag("ts").over(w))
-    )
-
-
-def _block_edges(blocked: DataFrame) -> DataFrame:
-    """Per non-empty block: ``first_ts, last_ts`` and the previous non-empty block's ``last_ts``."""
-    per_block = blocked.groupBy("road_id", "block").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
-    w = Window.partitionBy("road_id").orderBy("block")
-    return per_block.withColumn("prev_block_last", F.lag("last_ts").over(w))
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Distinct ``(road_id, ts, car_id)``; copies collapse map-side before the shuffle."""
+    return rows.select("road_id", "ts", "car_id").distinct()
 
 
-def headways(rows: DataFrame, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
-    """Add ``gap``: seconds since the previous row of the road (null for its first row).
+def _stamps(rows: DataFrame, gap_s: int, block_s: int) -> DataFrame:
+    """Per distinct ``(road_id, ts)``: ``first_car``, ``prev_ts`` and ``session_start``.
 
-    ``rows`` are ``(road_id, ts, car_id)``; equal rows count once.
+    ``prev_ts`` is the road's previous distinct time (null for its first);
+    ``session_start`` the first time of the stamp's session.
     """
-    blocked = _blocked(rows, block_s)
-    edges = _block_edges(blocked).select("road_id", "block", "prev_block_last")
-    prev = F.coalesce(F.col("prev_in_block"), F.col("prev_block_last"))
-    return blocked.join(edges, ["road_id", "block"]).select(
-        "road_id", "ts", "car_id", (F.col("ts") - prev).alias("gap")
-    )
-
-
-def session_rows(rows: DataFrame, gap_s: int = DEFAULT_GAP_S, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
-    """Distinct rows with ``session_start``, the first ts of the row's session."""
-    if gap_s <= 0:
-        raise ValueError("gap_s must be positive")
-    blocked = _blocked(rows, block_s)
+    if block_s <= 0 or gap_s <= 0:
+        raise ValueError("gap_s and block_s must be positive")
+    stamps = (
+        rows.groupBy("road_id", "ts").agg(F.min("car_id").alias("first_car"))
+        .withColumn("block", floor_div("ts", block_s))
+    )
+    w = Window.partitionBy("road_id", "block").orderBy("ts")
+    stamps = stamps.withColumn("prev_in_block", F.lag("ts").over(w))
     # a start inside a block is known from the in-block predecessor alone
-    inner_start = F.when(
-        F.col("prev_in_block").isNotNull() & (F.col("ts") - F.col("prev_in_block") >= gap_s), F.col("ts")
-    )
-    w_rows = (
-        Window.partitionBy("road_id", "block").orderBy("ts", "car_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    blocked = blocked.withColumn("inner_start", inner_start).withColumn(
-        "running_inner_start", F.max("inner_start").over(w_rows)
+    stamps = stamps.withColumn(
+        "inner_start",
+        F.when(F.col("prev_in_block").isNotNull() & (F.col("ts") - F.col("prev_in_block") >= gap_s), F.col("ts")),
+    ).withColumn(
+        "running_start",
+        F.max("inner_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    per_block = blocked.groupBy("road_id", "block").agg(
+    per_block = stamps.groupBy("road_id", "block").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.max("inner_start").alias("last_inner_start"),
     )
     w_blocks = Window.partitionBy("road_id").orderBy("block")
-    first_is_start = F.lag("last_ts").over(w_blocks).isNull() | (
-        F.col("first_ts") - F.lag("last_ts").over(w_blocks) >= gap_s
+    per_block = per_block.withColumn("prev_block_last", F.lag("last_ts").over(w_blocks))
+    per_block = per_block.withColumn(
+        "first_start",
+        F.when(
+            F.col("prev_block_last").isNull() | (F.col("first_ts") - F.col("prev_block_last") >= gap_s),
+            F.col("first_ts"),
+        ),
     )
-    per_block = per_block.withColumn("first_start", F.when(first_is_start, F.col("first_ts")))
     per_block = per_block.withColumn(
-        "block_last_start", F.coalesce(F.col("last_inner_start"), F.col("first_start"))
-    ).withColumn(
         "carried_start",
-        F.last("block_last_start", ignorenulls=True).over(
+        F.last(F.coalesce("last_inner_start", "first_start"), ignorenulls=True).over(
             w_blocks.rowsBetween(Window.unboundedPreceding, -1)
         ),
     )
-    edges = per_block.select("road_id", "block", "first_start", "carried_start")
-    start = F.coalesce(F.col("running_inner_start"), F.col("first_start"), F.col("carried_start"))
-    return blocked.join(edges, ["road_id", "block"]).select(
-        "road_id", "ts", "car_id", start.alias("session_start")
+    edges = per_block.select("road_id", "block", "prev_block_last", "first_start", "carried_start")
+    return stamps.join(edges, ["road_id", "block"]).select(
+        "road_id", "ts", "first_car",
+        F.coalesce("prev_in_block", "prev_block_last").alias("prev_ts"),
+        F.coalesce("running_start", "first_start", "carried_start").alias("session_start"),
     )
 
 
+def headways(rows: DataFrame, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
+    """Distinct rows with ``gap``: seconds since the previous row of the road.
+
+    Rows are ordered by ``ts`` then ``car_id``; a row sharing its time with a
+    smaller car gets 0, the road's first row null.
+    """
+    d = _distinct(rows)
+    stamps = _stamps(d, DEFAULT_GAP_S, block_s).select("road_id", "ts", "first_car", "prev_ts")
+    gap = F.when(F.col("car_id") == F.col("first_car"), F.col("ts") - F.col("prev_ts")).otherwise(F.lit(0))
+    return d.join(stamps, ["road_id", "ts"]).select("road_id", "ts", "car_id", gap.cast("long").alias("gap"))
+
+
+def session_rows(rows: DataFrame, gap_s: int = DEFAULT_GAP_S, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
+    """Distinct rows with ``session_start``, the first ts of the row's session."""
+    d = _distinct(rows)
+    stamps = _stamps(d, gap_s, block_s).select("road_id", "ts", "session_start")
+    return d.join(stamps, ["road_id", "ts"]).select("road_id", "ts", "car_id", "session_start")
+
+
 def _per_car(rows: DataFrame, gap_s: int, block_s: int) -> DataFrame:
     """Per session and car: first and last ts and row count (map-side combined)."""
     return (
