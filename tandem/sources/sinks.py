@@ -49,16 +49,19 @@ def write_lines(
     out.select(F.col(line_col).alias("value")).write.mode(mode).option("lineSep", line_sep).text(path)
 
 
-def write_pair_file(pairs: DataFrame, path: str, *, mode: str = "overwrite") -> None:
-    """Write pair counts as ``[car1,car2,n]`` lines with CRLF endings, sorted by n descending."""
+def write_pair_file(pairs: DataFrame, path: str, *, mode: str = "overwrite", single_file: bool = True) -> None:
+    """Write pair counts as ``[car1,car2,n]`` lines with CRLF endings, sorted by n descending.
+
+    The lines are range-partitioned and sorted in parallel. With ``single_file``
+    (the pair file's usual form) the sorted partitions are then concatenated in
+    order by one writer; the input is pairs above a threshold, far smaller than the
+    sightings. Without it, the part files in name order hold the lines in order.
+    """
     lines = pairs.select(
         pair_line("car_id1", "car_id2", "repeat_num").alias("value"),
         F.col("repeat_num"), F.col("car_id1"), F.col("car_id2"),
     )
-    (
-        lines.orderBy(F.desc("repeat_num"), "car_id1", "car_id2")
-        .select("value")
-        .write.mode(mode)
-        .option("lineSep", CRLF)
-        .text(path)
-    )
+    ordered = lines.orderBy(F.desc("repeat_num"), "car_id1", "car_id2").select("value")
+    if single_file:
+        ordered = ordered.coalesce(1)
+    ordered.write.mode(mode).option("lineSep", CRLF).text(path)

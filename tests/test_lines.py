@@ -87,3 +87,19 @@ def test_pair_file_round_trip(spark, tmp_path):
     in_file_order = sorted(raw.collect(), key=lambda r: (r["source_file"], r["line_no"]))
     counts = [int(r["line"].rstrip("\r").strip("[]").split(",")[2]) for r in in_file_order if r["line"]]
     assert counts == [400, 400, 30, 30]
+
+
+def test_pair_file_is_one_sorted_file(spark, tmp_path):
+    import os
+
+    pairs = spark.createDataFrame(
+        [(i, i + 1, (i * 37) % 11 + 21) for i in range(200)], "car_id1 bigint, car_id2 bigint, repeat_num bigint"
+    ).repartition(5)
+    write_pair_file(pairs, str(tmp_path / "pairs"))
+    parts = [p for p in os.listdir(tmp_path / "pairs") if p.startswith("part-")]
+    assert len(parts) == 1
+    text = (tmp_path / "pairs" / parts[0]).read_bytes().decode()
+    lines = text.split("\r\n")
+    assert lines[-1] == "" and all(lines[:-1])
+    counts = [int(x.strip("[]").split(",")[2]) for x in lines[:-1]]
+    assert counts == sorted(counts, reverse=True) and len(counts) == 200
