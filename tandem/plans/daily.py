@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandem.functions.text import normalize_text
-from tandem.functions.time import SECONDS_PER_DAY, day_start, epoch_seconds, utc_day
+from tandem.functions.time import SECONDS_PER_DAY, day_start, utc_day
 from tandem.operators import prune as pr
 from tandem.operators.ordering import day_ordered
 from tandem.operators.sessions import headways, plate_rows
@@ -236,9 +236,9 @@ def approx_headway_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per UTC day of ``ts``: rows and estimated median and 99th percentile of arrival delay (s)."""
-    rows = read_sighting_log(spark, data_dir).select(
-        utc_day("ts").alias("day"), (epoch_seconds("recv_at") - F.col("ts")).alias("delay_s")
-    )
+    # integer microseconds first, one division last: exact to the microsecond
+    delay = (F.unix_micros("recv_at") - F.col("ts") * 1_000_000) / F.lit(1_000_000.0)
+    rows = read_sighting_log(spark, data_dir).select(utc_day("ts").alias("day"), delay.alias("delay_s"))
     q = F.percentile_approx("delay_s", [0.5, 0.99], accuracy)
     return rows.groupBy("day").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "day", "n", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p99_s")
