@@ -70,7 +70,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     carriage return; one file is one task, which matches how export files arrive.
     """
     files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("source_file"), F.col("value")
+        F.col("_metadata.file_path").alias("source_file"), F.col("value")
     )
     lines = files.select(
         "source_file",
