@@ -91,6 +91,14 @@ SELECT {_DAY} AS day,
 FROM sightings
 """
 
+WATCHLIST_SIGHTINGS_SQL = r"""
+WITH r AS (
+  SELECT car_id,
+         list_sort(list(DISTINCT trim(regexp_replace(lower(reason), '\s+', ' ', 'g')))) AS reasons
+  FROM watchlist WHERE car_id IS NOT NULL GROUP BY car_id)
+SELECT s.car_id, s.road_id, s.ts, s.recv_at, r.reasons FROM sightings s JOIN r ON s.car_id = r.car_id
+"""
+
 HEADWAYS_SQL = """
 WITH d AS (SELECT DISTINCT road_id, ts, car_id FROM sightings WHERE car_id IS NOT NULL)
 SELECT road_id, ts, car_id, ts - lag(ts) OVER (PARTITION BY road_id ORDER BY ts, car_id) AS gap FROM d

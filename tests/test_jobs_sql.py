@@ -21,6 +21,7 @@ CASES = [
     (daily.busiest_roads, daily.BUSIEST_ROADS_SQL),
     (daily.vehicle_lookup, daily.VEHICLE_LOOKUP_SQL),
     (daily.unknown_road_sightings, daily.UNKNOWN_ROAD_SIGHTINGS_SQL),
+    (daily.watchlist_sightings, daily.WATCHLIST_SIGHTINGS_SQL),
     (daily.write_sightings_by_day, daily.WRITE_SIGHTINGS_BY_DAY_SQL),
     (daily.day_ordered_sightings, daily.DAY_ORDERED_SIGHTINGS_SQL),
     (pairs.encounters, pairs.ENCOUNTERS_SQL),
