@@ -44,3 +44,13 @@ def test_sql_lookup_binds_the_car(spark, data_root):
     files.register_views(spark, f"{data_root}/sf0.001")
     rows = files.sightings_of_sql(spark, 900000001).collect()
     assert rows and all(r["car_id"] == 900000001 for r in rows)
+
+
+def test_encounter_views_answer_sql(spark):
+    s = spark.createDataFrame(
+        [(1, 10, 1000), (2, 10, 1050), (2, 10, 1060), (3, 11, 1000)], "car_id bigint, road_id bigint, ts bigint"
+    )
+    files.register_encounter_views(spark, s)
+    assert spark.sql("SELECT count(*) FROM encounters").first()[0] == 4
+    got = spark.sql("SELECT car_id1, car_id2, repeat_num FROM pair_counts WHERE repeat_num > :n", args={"n": 1})
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 2, 2), (2, 1, 2)]
