@@ -99,6 +99,12 @@ WITH r AS (
 SELECT s.car_id, s.road_id, s.ts, s.recv_at, r.reasons FROM sightings s JOIN r ON s.car_id = r.car_id
 """
 
+DISTRICT_VOLUME_SQL = f"""
+SELECT {_DAY} AS day, r.district, count(*) AS n, count(DISTINCT s.car_id) AS n_cars
+FROM sightings s JOIN roads r ON s.road_id = r.road_id
+GROUP BY 1, 2
+"""
+
 HEADWAYS_SQL = """
 WITH d AS (SELECT DISTINCT road_id, ts, car_id FROM sightings WHERE car_id IS NOT NULL)
 SELECT road_id, ts, car_id, ts - lag(ts) OVER (PARTITION BY road_id ORDER BY ts, car_id) AS gap FROM d
@@ -202,6 +208,23 @@ def unknown_road_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def district_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and district: sightings and distinct vehicles at registered intersections.
+
+    Rows of intersections missing from the registry are left out (see
+    :func:`unknown_road_sightings`); a registered intersection without a district
+    counts under a null district. The registry is a fixed list of intersections, so
+    Spark broadcasts it when it is small.
+    """
+    roads = read_table(spark, data_dir, "roads").select("road_id", "district")
+    log = read_sighting_log(spark, data_dir).select("car_id", "road_id", "ts")
+    return (
+        log.join(roads, "road_id")
+        .groupBy(utc_day("ts").alias("day"), "district")
+        .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("car_id").alias("n_cars"))
+    )
+
+
 def watchlist_reasons(watchlist: DataFrame) -> DataFrame:
     """Per listed car, its distinct normalized reasons in code-point order."""
     return (

@@ -22,6 +22,7 @@ CASES = [
     (daily.vehicle_lookup, daily.VEHICLE_LOOKUP_SQL),
     (daily.unknown_road_sightings, daily.UNKNOWN_ROAD_SIGHTINGS_SQL),
     (daily.watchlist_sightings, daily.WATCHLIST_SIGHTINGS_SQL),
+    (daily.district_volume, daily.DISTRICT_VOLUME_SQL),
     (daily.write_sightings_by_day, daily.WRITE_SIGHTINGS_BY_DAY_SQL),
     (daily.day_ordered_sightings, daily.DAY_ORDERED_SIGHTINGS_SQL),
     (pairs.encounters, pairs.ENCOUNTERS_SQL),
