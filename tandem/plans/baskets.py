@@ -73,6 +73,21 @@ SELECT '(' || car_id || ',' || count(*) || ')' AS line FROM members GROUP BY car
 """
 
 
+FREQUENT_CARS_FROM_FILES_SQL = r"""
+WITH b AS (SELECT replace(line, ' ', '') AS nospace FROM sighting_lines),
+c AS (SELECT CASE WHEN suffix(nospace, chr(13)) THEN left(nospace, length(nospace) - 1) ELSE nospace END AS body FROM b),
+f AS (SELECT string_split(body, ',') AS parts FROM c),
+d AS (SELECT DISTINCT parts[2] AS road, CAST(parts[3] AS BIGINT) AS ts, parts[1] AS car FROM f
+      WHERE len(parts) >= 3 AND parts[1] <> '' AND parts[2] <> '' AND regexp_matches(parts[3], '^[0-9]{1,18}$')),
+g AS (SELECT *, lag(ts) OVER (PARTITION BY road ORDER BY ts, car) AS prev FROM d),
+h AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev >= 60 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY road ORDER BY ts, car ROWS UNBOUNDED PRECEDING) AS sid FROM g),
+sess AS (SELECT road, sid FROM h GROUP BY 1, 2 HAVING count(*) >= 2),
+m AS (SELECT DISTINCT h.road, h.sid, h.car FROM h JOIN sess ON h.road = sess.road AND h.sid = sess.sid)
+SELECT car, count(*) AS support FROM m GROUP BY car HAVING count(*) >= 5
+"""
+
+
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.plate_rows(read_sightings(spark, data_dir))
 

@@ -17,6 +17,7 @@ from tandem.functions.text import convoy_line
 from tandem.operators import components as cc
 from tandem.operators import encounters as enc
 from tandem.operators.prune import prune
+from tandem.plans.daily import PRUNED_ROWS_CTE
 from tandem.session import output_dir
 from tandem.sources.lines import parse_pair_lines, unparsed_pair_lines
 from tandem.sources.sinks import write_lines, write_pair_file, write_partitioned
@@ -88,6 +89,33 @@ FROM lab l JOIN top t USING (convoy_id) GROUP BY l.convoy_id, t.max_repeat_num
 """
 
 
+# Components per level over an edge CTE ``e(repeat_num, a, b)`` holding both directions.
+_COMPONENTS_OF_E = """,
+reach(repeat_num, car, label) AS (
+  SELECT repeat_num, a, a FROM e
+  UNION
+  SELECT r.repeat_num, e.b, r.label FROM reach r JOIN e ON r.repeat_num = e.repeat_num AND r.car = e.a
+),
+lab AS (SELECT repeat_num, car, min(label) AS convoy_id FROM reach GROUP BY 1, 2)
+SELECT repeat_num, convoy_id, list(car ORDER BY car) AS cars FROM lab GROUP BY 1, 2
+"""
+
+PRUNED_CONVOYS_SQL = PRUNED_ROWS_CTE.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+p AS (
+  SELECT a.car_id AS car_id1, b.car_id AS car_id2, count(*) AS repeat_num
+  FROM o a JOIN o b ON a.road_id = b.road_id AND abs(a.ts - b.ts) < 90 AND a.car_id <> b.car_id
+  GROUP BY 1, 2 HAVING count(*) > 20),
+e AS (SELECT repeat_num, car_id1 AS a, car_id2 AS b FROM p)
+""" + _COMPONENTS_OF_E
+
+CONVOYS_FROM_PAIR_FILES_SQL = "WITH RECURSIVE pl AS (" + READ_PAIR_FILES_SQL + """),
+e AS (
+  SELECT repeat_num, car_id1 AS a, car_id2 AS b FROM pl WHERE car_id1 <> car_id2
+  UNION
+  SELECT repeat_num, car_id2, car_id1 FROM pl WHERE car_id1 <> car_id2)
+""" + _COMPONENTS_OF_E
+
+
 def _companion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.pair_counts(read_sightings(spark, data_dir), WINDOW_S, MORE_THAN)
 

@@ -38,25 +38,30 @@ SELECT day, rank, road_id, n FROM (
 WHERE rank <= 6
 """
 
-_AFTER_ROADS = _ROWS + """, ranked AS (
+AFTER_ROADS_CTE = _ROWS + """, ranked AS (
   SELECT day, road_id, row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, road_id) AS rk
   FROM s GROUP BY 1, 2),
 r AS (SELECT s.* FROM s JOIN ranked USING (day, road_id) WHERE rk > 6)
 """
 
-DROP_BUSIEST_ROADS_SQL = _AFTER_ROADS + "SELECT car_id, road_id, ts, day FROM r"
+#: The pruned rows as CTE ``o``: busiest roads removed, then rare cars.
+PRUNED_ROWS_CTE = AFTER_ROADS_CTE + """,
+o AS (SELECT * FROM r WHERE (day, car_id) IN (SELECT day, car_id FROM r GROUP BY 1, 2 HAVING count(*) >= 10))
+"""
+
+DROP_BUSIEST_ROADS_SQL = AFTER_ROADS_CTE + "SELECT car_id, road_id, ts, day FROM r"
 
 DROP_RARE_CARS_SQL = _ROWS + """
 SELECT car_id, road_id, ts, day FROM s
 WHERE (day, car_id) IN (SELECT day, car_id FROM s GROUP BY 1, 2 HAVING count(*) >= 10)
 """
 
-PRUNE_SIGHTINGS_SQL = _AFTER_ROADS + """
+PRUNE_SIGHTINGS_SQL = AFTER_ROADS_CTE + """
 SELECT car_id, road_id, ts, day FROM r
 WHERE (day, car_id) IN (SELECT day, car_id FROM r GROUP BY 1, 2 HAVING count(*) >= 10)
 """
 
-PRUNING_REPORT_SQL = _AFTER_ROADS + """,
+PRUNING_REPORT_SQL = AFTER_ROADS_CTE + """,
 o AS (SELECT * FROM r WHERE (day, car_id) IN (SELECT day, car_id FROM r GROUP BY 1, 2 HAVING count(*) >= 10)),
 i AS (SELECT day, count(*) AS rows_in, count(DISTINCT car_id) AS cars_in FROM s GROUP BY 1),
 a AS (SELECT day, count(*) AS rows_after_roads FROM r GROUP BY 1),

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 # A line's body (one trailing CR removed), its comma fields and the first three
 # fields trimmed of spaces at both ends.
-_FIELDS = r"""
+LINE_FIELDS_CTE = r"""
 WITH b AS (
   SELECT source_file, line_no, line,
          CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS body
@@ -32,14 +32,14 @@ v AS (SELECT *, nf >= 3 AND regexp_matches(c, '^[0-9]{1,18}$') AND regexp_matche
                  AND regexp_matches(x, '^[0-9]{1,18}$') AS ok FROM t)
 """
 
-PARSE_SIGHTING_LINES_SQL = _FIELDS + """
+PARSE_SIGHTING_LINES_SQL = LINE_FIELDS_CTE + """
 SELECT source_file, line_no, CAST(c AS BIGINT) AS car_id, CAST(r AS BIGINT) AS road_id, CAST(x AS BIGINT) AS ts
 FROM v WHERE ok
 """
 
-QUARANTINE_KEYS_SQL = _FIELDS + "SELECT source_file, line_no, line FROM v WHERE NOT ok AND body <> ''"
+QUARANTINE_KEYS_SQL = LINE_FIELDS_CTE + "SELECT source_file, line_no, line FROM v WHERE NOT ok AND body <> ''"
 
-PARSE_SIGHTING_LINES_TRIMMED_SQL = _FIELDS.replace(
+PARSE_SIGHTING_LINES_TRIMMED_SQL = LINE_FIELDS_CTE.replace(
     "trim(parts[3], ' ') AS x", "left(trim(parts[3], ' '), greatest(length(trim(parts[3], ' ')) - 1, 0)) AS x"
 ) + """
 SELECT source_file, line_no, CAST(c AS BIGINT) AS car_id, CAST(r AS BIGINT) AS road_id, CAST(x AS BIGINT) AS ts
@@ -61,7 +61,7 @@ SELECT token, count(*) AS n FROM (SELECT unnest(string_split(line, ',')) AS toke
 GROUP BY token
 """
 
-INGEST_SIGHTING_FILES_SQL = _FIELDS + """
+INGEST_SIGHTING_FILES_SQL = LINE_FIELDS_CTE + """
 SELECT DISTINCT CAST(c AS BIGINT) AS car_id, CAST(r AS BIGINT) AS road_id, CAST(x AS BIGINT) AS ts,
        DATE '1970-01-01' + CAST(floor(CAST(x AS BIGINT) / 86400) AS INTEGER) AS day
 FROM v WHERE ok

@@ -20,6 +20,8 @@ from tandem.functions.text import pair_line
 from tandem.functions.time import floor_div
 from tandem.operators import encounters as enc
 from tandem.operators.prune import prune
+from tandem.plans.daily import PRUNED_ROWS_CTE
+from tandem.plans.lines import LINE_FIELDS_CTE
 from tandem.session import output_dir
 from tandem.sources.lines import parse_sighting_lines, quarantine_sighting_lines
 from tandem.sources.sinks import CRLF, write_pair_file, write_partitioned
@@ -132,6 +134,21 @@ GROUP BY road_id
 """
 
 
+COMPANION_PAIRS_FROM_FILES_SQL = LINE_FIELDS_CTE + """,
+u AS (SELECT DISTINCT ON (source_file, line_no) * FROM v),
+s AS (SELECT CAST(c AS BIGINT) AS car_id, CAST(r AS BIGINT) AS road_id, CAST(x AS BIGINT) AS ts FROM u WHERE ok)
+SELECT a.car_id AS car_id1, b.car_id AS car_id2, count(*) AS repeat_num
+FROM s a JOIN s b ON a.road_id = b.road_id AND abs(a.ts - b.ts) < 90 AND a.car_id <> b.car_id
+GROUP BY 1, 2 HAVING count(*) > 20
+"""
+
+PRUNED_COMPANION_PAIRS_SQL = PRUNED_ROWS_CTE + """
+SELECT a.car_id AS car_id1, b.car_id AS car_id2, count(*) AS repeat_num
+FROM o a JOIN o b ON a.road_id = b.road_id AND abs(a.ts - b.ts) < 90 AND a.car_id <> b.car_id
+GROUP BY 1, 2 HAVING count(*) > 20
+"""
+
+
 def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sightings(spark, data_dir)
 

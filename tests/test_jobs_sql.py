@@ -23,6 +23,11 @@ CASES = [
     (daily.unknown_road_sightings, daily.UNKNOWN_ROAD_SIGHTINGS_SQL),
     (daily.watchlist_sightings, daily.WATCHLIST_SIGHTINGS_SQL),
     (daily.district_volume, daily.DISTRICT_VOLUME_SQL),
+    (pairs.companion_pairs_from_files, pairs.COMPANION_PAIRS_FROM_FILES_SQL),
+    (pairs.pruned_companion_pairs, pairs.PRUNED_COMPANION_PAIRS_SQL),
+    (convoys.pruned_convoys, convoys.PRUNED_CONVOYS_SQL),
+    (convoys.convoys_from_pair_files, convoys.CONVOYS_FROM_PAIR_FILES_SQL),
+    (baskets.frequent_cars_from_files, baskets.FREQUENT_CARS_FROM_FILES_SQL),
     (daily.write_sightings_by_day, daily.WRITE_SIGHTINGS_BY_DAY_SQL),
     (daily.day_ordered_sightings, daily.DAY_ORDERED_SIGHTINGS_SQL),
     (pairs.encounters, pairs.ENCOUNTERS_SQL),
