@@ -68,6 +68,26 @@ FREQUENT_CAR_COUNT_SQL = _MEMBERS + """
 SELECT count(*) AS n FROM (SELECT car_id FROM members GROUP BY car_id HAVING count(*) >= 5)
 """
 
+# Itemsets: each basket's frequent cars, grown into ascending subsets, counted; the
+# threshold is 1% of baskets rounded up, in integers.
+_ITEMSETS = _MEMBERS.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+minc AS (SELECT (count(*) + 99) // 100 AS k FROM bask),
+fc AS (SELECT car_id FROM members GROUP BY car_id HAVING count(*) >= (SELECT k FROM minc)),
+mf AS (SELECT m.road_id, m.sid, m.car_id FROM members m JOIN fc ON m.car_id = fc.car_id),
+sets(road_id, sid, items, last) AS (
+  SELECT road_id, sid, [car_id], car_id FROM mf
+  UNION ALL
+  SELECT s.road_id, s.sid, list_append(s.items, mf.car_id), mf.car_id
+  FROM sets s JOIN mf ON s.road_id = mf.road_id AND s.sid = mf.sid AND mf.car_id > s.last),
+found AS (SELECT items, count(*) AS freq FROM sets GROUP BY items HAVING count(*) >= (SELECT k FROM minc))
+"""
+
+COMPANION_SETS_SQL = _ITEMSETS + "SELECT items, freq FROM found"
+
+ITEMSET_LINES_SQL = _ITEMSETS + """
+SELECT '[[' || array_to_string(items, ', ') || ']],' || freq AS line FROM found
+"""
+
 SUPPORT_LINES_SQL = _MEMBERS + """
 SELECT '(' || car_id || ',' || count(*) || ')' AS line FROM members GROUP BY car_id HAVING count(*) >= 5
 """
