@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB over a folder of Parquet tables and compare rows."""
+"""Run check SQL with DuckDB over a folder of Parquet tables and compare rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as the SQL run by DuckDB."""
+"""Every job with check SQL gives the same rows as the SQL run by DuckDB."""
 
 from __future__ import annotations
 
