@@ -55,3 +55,15 @@ def test_restart_after_partial_load(spark, tmp_path):
     spark.createDataFrame([], "source_file string").write.mode("overwrite").parquet(f"{target}/loaded_files")
     got = table_rows(ingest_lines(spark, lines, target))
     assert len(got) == len(set(got)) == 3
+
+
+def test_rerun_on_real_exports_adds_nothing(spark, data_root, tmp_path):
+    from tandem.plans.lines import ingest_sighting_files
+
+    data_dir = f"{data_root}/sf0.001"
+    target = str(tmp_path / "real")
+    first = sorted(tuple(r) for r in ingest_sighting_files(spark, data_dir, target).collect())
+    again = sorted(tuple(r) for r in ingest_sighting_files(spark, data_dir, target).collect())
+    assert first == again and len(first) == len(set(first)) > 0
+    quarantined = spark.read.parquet(f"{target}/quarantine")
+    assert quarantined.count() == quarantined.dropDuplicates(["source_file", "line_no"]).count()
