@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from tandem.plans.lines import ingest_lines
+from tandem.plans.lines import ingest_lines, ingest_sighting_files
 
 # Export files as cameras write them (made up for the test): a header, a repeat
 # within a file, the same sighting in two files, and a file delivered twice.
@@ -58,8 +58,6 @@ def test_restart_after_partial_load(spark, tmp_path):
 
 
 def test_rerun_on_real_exports_adds_nothing(spark, data_root, tmp_path):
-    from tandem.plans.lines import ingest_sighting_files
-
     data_dir = f"{data_root}/sf0.001"
     target = str(tmp_path / "real")
     first = sorted(tuple(r) for r in ingest_sighting_files(spark, data_dir, target).collect())
