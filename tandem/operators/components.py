@@ -8,9 +8,10 @@ few rounds. Edges carry optional key columns (a count level, for example) and
 nodes only connect within equal keys, so all levels are solved at once.
 
 The edge list is checkpointed every round to the session's checkpoint folder, which
-cuts the lineage and lets a round survive the loss of an executor. A hub node with
-very many neighbours is handled by aggregation (its minimum neighbour) and a join
-that AQE's skew handling can split; no node's neighbour list is ever collected.
+cuts the lineage and lets a round survive the loss of an executor. So is each node's
+smallest neighbour before it is joined back to the edges: both sides of that join are
+then plain shuffles, and AQE can split the partition of a hub node with very many
+neighbours. No node's neighbour list is ever collected.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from pyspark.sql import functions as F
 
 from tandem.session import checkpoint_dir
 
-DEFAULT_MAX_ROUNDS = 64
-
 
 def _undirected(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Edges oriented from the larger node to the smaller one, self-loops dropped, distinct."""
@@ -37,14 +36,15 @@ def _large_star(edges: DataFrame, keys: list[str]) -> DataFrame:
     both = edges.select(*keys, F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(*keys, F.col("dst").alias("u"), F.col("src").alias("v"))
     )
-    low = both.groupBy(*keys, "u").agg(F.min("v").alias("m"))
+    low = both.groupBy(*keys, "u").agg(F.min("v").alias("m")).checkpoint(eager=True)
     linked = both.where(F.col("v") > F.col("u")).join(low, [*keys, "u"])
     return linked.select(*keys, F.col("v").alias("src"), F.least("m", "u").alias("dst")).distinct()
 
 
 def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
     """Link ``u`` and all its smaller neighbours to the smallest of them."""
-    low = edges.groupBy(*keys, "src").agg(F.min("dst").alias("m"))
+    edges = edges.checkpoint(eager=True)
+    low = edges.groupBy(*keys, "src").agg(F.min("dst").alias("m")).checkpoint(eager=True)
     neighbours = edges.join(low, [*keys, "src"]).where(F.col("dst") != F.col("m")).select(
         *keys, F.col("dst").alias("src"), F.col("m").alias("dst")
     )
@@ -70,25 +70,19 @@ def connected_components(
     *,
     src: str = "src",
     dst: str = "dst",
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
 ) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` holds ``keys..., src, dst`` (direction ignored). Returns
-    ``keys..., node, component`` with one row per node that has an edge. Raises
-    ``RuntimeError`` if the graph has not contracted to stars after ``max_rounds``.
+    ``keys..., node, component`` with one row per node that has an edge.
     """
     keys = list(keys)
     spark = edges.sparkSession
     checkpoint_dir(spark)
     current = _undirected(edges.select(*keys, F.col(src).alias("src"), F.col(dst).alias("dst")), keys)
     current = current.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while not _is_star_forest(current, keys):
         current = _small_star(_large_star(current, keys), keys).checkpoint(eager=True)
-        if _is_star_forest(current, keys):
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     members = current.select(*keys, F.col("src").alias("node"), F.col("dst").alias("component"))
     roots = current.select(*keys, F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
     return members.unionByName(roots)
@@ -97,7 +91,6 @@ def connected_components(
 def convoys(
     pairs: DataFrame,
     by_level: bool = True,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
     drop_last_level: bool = False,
 ) -> DataFrame:
     """Merge companion pairs into convoys (connected groups of cars).
@@ -117,11 +110,11 @@ def convoys(
         F.col("repeat_num"), F.col("car_id1").alias("src"), F.col("car_id2").alias("dst")
     )
     if by_level:
-        labels = connected_components(edges, ["repeat_num"], max_rounds=max_rounds)
+        labels = connected_components(edges, ["repeat_num"])
         return labels.groupBy("repeat_num", F.col("component").alias("convoy_id")).agg(
             F.array_sort(F.collect_list("node")).alias("cars")
         )
-    labels = connected_components(edges.select("src", "dst"), max_rounds=max_rounds)
+    labels = connected_components(edges.select("src", "dst"))
     top = (
         edges.join(labels.select(F.col("node").alias("src"), "component"), "src")
         .groupBy("component")
