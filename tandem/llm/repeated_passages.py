@@ -41,9 +41,9 @@ SYMBOL_BYTES = 100
 #: Passages looked at together; a longer text is taken in overlapping steps.
 _STEP = 1 << 20
 #: Bytes of stretches that one merge holds, and that one of its shards holds.
-MERGE_BYTES, SHARD_BYTES = 2_000_000, 500_000
+MERGE_BYTES, SHARD_BYTES = 1_000_000, 250_000
 #: Different stretches with one anchor that one task compares.
-MOST_STRETCHES = 20_000
+MOST_STRETCHES = 1_500
 _NO_ID = -(1 << 63)
 
 _tables: dict[str, np.ndarray] = {}
