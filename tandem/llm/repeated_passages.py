@@ -18,13 +18,13 @@ than once can hold repeats, and stretches with one anchor can be compared by the
 
 A symbol is a run of bytes (100 by default) under a 64-bit hash, and a suffix continues
 after each whole symbol, so every byte position is a suffix and few passes are needed.
-An anchor with more stretches than one task should hold is dealt to several; passages
-that are single in their task are then compared across tasks by a hash.
+An anchor with more stretches than one task should hold is dealt to several. Each of
+them hands on one of every kind of passage it has seen, as packed hashes, and those are
+compared in a second round, dealt by hash.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +42,8 @@ SYMBOL_BYTES = 100
 _STEP = 1 << 20
 #: Bytes of stretches that one merge holds, and that one of its shards holds.
 MERGE_BYTES, SHARD_BYTES = 1_000_000, 250_000
+#: What a task hands on about a passage: its hash, and where in which stretch it begins.
+_HANDED_ON = np.dtype([("passage", "<u8"), ("stretch", "<i8"), ("begin", "<i4")])
 #: Different stretches with one anchor that one task compares.
 MOST_STRETCHES = 1_500
 _NO_ID = -(1 << 63)
@@ -198,10 +200,21 @@ def repeated_passages(
     return begins, repeated, leading
 
 
-def _runs(at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _runs(at: np.ndarray, length: int) -> list[dict]:
     """The byte ranges covered by passages that begin at the ascending positions ``at``."""
+    if not len(at):
+        return []
     new = np.flatnonzero(np.concatenate(([True], np.diff(at) > length)))
-    return at[new], at[np.append(new[1:], len(at)) - 1] + length
+    ends = at[np.append(new[1:], len(at)) - 1] + length
+    return [{"begin": a, "end": b} for a, b in zip(at[new].tolist(), ends.tolist(), strict=True)]
+
+
+def _handed_on(data: bytes, stretch: int, begins: np.ndarray, length: int) -> np.ndarray:
+    running, down = _running(np.frombuffer(data, np.uint8))
+    out = np.empty(len(begins), _HANDED_ON)
+    out["passage"] = mix((running[begins + length] - running[begins]) * down[begins])
+    out["stretch"], out["begin"] = stretch, begins
+    return out
 
 
 def remove_repeated(
@@ -233,73 +246,79 @@ def remove_repeated(
                 "anchor": [f[0].view(np.int64) for f in found],
                 "stretch": [f[1].view(np.int64) for f in found],
                 "first": [f[2].astype(np.int32) for f in found],
-                "last": [f[3].astype(np.int32) for f in found],
             })
 
-    cut_docs = stored(docs.mapInPandas(
-        cut, "place long, anchor array<long>, stretch array<long>, first array<int>, last array<int>"
-    ).where(F.size("anchor") > 0))
-    occurrences = cut_docs.select("place", F.explode(F.arrays_zip("anchor", "stretch", "first", "last")).alias("s")).select("place", "s.*")
-    different = occurrences.groupBy("anchor", "stretch").agg(
-        F.count(F.lit(1)).alias("count"), F.min(F.struct("place", "first", "last")).alias("at")
+    cut_docs = stored(
+        docs.mapInPandas(cut, "place long, anchor array<long>, stretch array<long>, first array<int>").where(F.size("anchor") > 0)
     )
+    occurrences = cut_docs.select("place", F.explode(F.arrays_zip("anchor", "stretch", "first")).alias("s")).select("place", "s.*")
+    different = occurrences.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("count"), F.min("place").alias("place"))
     recurring = different.groupBy("anchor").agg(F.sum("count").alias("in_all"), F.count(F.lit(1)).alias("kinds")).where("in_all > 1")
     tasks = F.ceil(F.col("kinds") / F.lit(most_stretches))
-    wanted = different.join(recurring, "anchor").select(
-        F.col("at.place").alias("place"),
-        F.struct(
-            "anchor", "stretch", "count", F.col("at.first").alias("first"), F.col("at.last").alias("last"),
-            F.pmod("stretch", tasks).alias("task"), (tasks > 1).alias("shared"),
-        ).alias("s"),
+    wanted = different.join(recurring, "anchor").groupBy("place").agg(
+        F.collect_list(F.struct("anchor", "stretch", "count", tasks.alias("tasks"))).alias("wanted")
     )
-    wanted = wanted.groupBy("place").agg(F.collect_list("s").alias("wanted"))
 
     def copy(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in in_blocks(frames):
             rows = []
             for text, some in zip(frame["text"], frame["wanted"], strict=True):
                 data = _bytes_of(text)
-                rows += [
-                    (s["anchor"], s["task"], s["shared"], s["stretch"], s["count"], data[s["first"] : s["last"] + length])
-                    for s in some
-                ]
-            yield pd.DataFrame(rows, columns=["anchor", "task", "shared", "stretch", "count", "data"])
+                _, stretch, first, last = stretches(np.frombuffer(data, np.uint8), length, anchor_bytes)
+                where = dict(zip(stretch.view(np.int64).tolist(), zip(first.tolist(), last.tolist(), strict=True), strict=True))
+                for s in some:
+                    begin, end = where[s["stretch"]]
+                    rows.append((s["anchor"], s["stretch"] % s["tasks"], s["tasks"], s["stretch"], s["count"], data[begin : end + length]))
+            yield pd.DataFrame(rows, columns=["anchor", "task", "tasks", "stretch", "count", "data"])
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _whole_groups(frames, ["anchor", "task"], "data", MERGE_BYTES):
             begins, repeated, leading = repeated_passages(group["data"].tolist(), group["count"].tolist(), length, symbol_bytes)
-            texts = group["data"].tolist()
-            rows = []
-            for anchor, stretch, shared, text, a, b in zip(
-                group["anchor"], group["stretch"], group["shared"], texts, begins[:-1].tolist(), begins[1:].tolist(), strict=True
-            ):
-                at = np.flatnonzero(repeated[a:b])
-                runs = list(zip(*(r.tolist() for r in _runs(at, length)), strict=True)) if len(at) else []
-                single = [
-                    (i, hashlib.blake2b(text[i : i + length], digest_size=16).digest()) for i in np.flatnonzero(leading[a:b]).tolist()
-                ] if shared else []
-                rows.append((
-                    anchor, stretch, [{"begin": x, "end": y} for x, y in runs], [{"begin": i, "passage": p} for i, p in single]
-                ))
-            yield pd.DataFrame(rows, columns=["anchor", "stretch", "runs", "single"])
-
+            bounds = list(zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True))
+            yield pd.DataFrame({
+                "anchor": group["anchor"],
+                "task": None,
+                "stretch": group["stretch"],
+                "runs": [_runs(np.flatnonzero(repeated[a:b]), length) for a, b in bounds],
+                "packed": None,
+            })
+            shared = group["tasks"] > 1
+            for (anchor, tasks), part in group[shared].groupby(["anchor", "tasks"]):
+                handed = np.concatenate([
+                    _handed_on(group["data"][i], group["stretch"][i], np.flatnonzero(leading[slice(*bounds[i])]), length)
+                    for i in part.index
+                ])
+                dealt = (handed["passage"] % np.uint64(tasks)).astype(np.int64)
+                yield pd.DataFrame({
+                    "anchor": anchor, "task": range(tasks), "stretch": None, "runs": None,
+                    "packed": [handed[dealt == k].tobytes() for k in range(tasks)],
+                })
+
+    def compare_across(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in _whole_groups(frames, ["anchor", "task"], "packed", MERGE_BYTES):
+            handed = np.frombuffer(b"".join(group["packed"]), _HANDED_ON)
+            _, back, count = np.unique(handed["passage"], return_inverse=True, return_counts=True)
+            again = np.sort(handed[count[back] > 1], order=["stretch", "begin"])
+            if len(again):
+                stretch, first = np.unique(again["stretch"], return_index=True)
+                begins = np.split(again["begin"], first[1:])
+                yield pd.DataFrame({"stretch": stretch, "runs": [_runs(b, length) for b in begins]})
+
+    runs_type = "runs array<struct<begin:int,end:int>>"
     compared = stored(
-        docs.dropDuplicates(["place"]).join(wanted, "place").select("text", "wanted")
-        .mapInPandas(copy, "anchor long, task long, shared boolean, stretch long, count long, data binary")
+        docs.join(wanted, "place").select("text", "wanted")
+        .mapInPandas(copy, "anchor long, task long, tasks long, stretch long, count long, data binary")
         .repartition("anchor", "task").sortWithinPartitions("anchor", "task")
-        .mapInPandas(
-            compare,
-            "anchor long, stretch long, runs array<struct<begin:int,end:int>>, single array<struct<begin:int,passage:binary>>",
-        )
+        .mapInPandas(compare, f"anchor long, task long, stretch long, {runs_type}, packed binary")
     )
-    single = compared.select("anchor", "stretch", F.explode("single").alias("s")).select("anchor", "stretch", "s.*")
-    elsewhere = single.groupBy("passage").count().where("count > 1").select("passage")
-    across = single.join(elsewhere, "passage", "left_semi").select(
-        "anchor", "stretch", F.array(F.struct("begin", (F.col("begin") + length).alias("end"))).alias("runs")
+    across = (
+        compared.where("packed IS NOT NULL").select("anchor", "task", "packed")
+        .repartition("anchor", "task").sortWithinPartitions("anchor", "task")
+        .mapInPandas(compare_across, f"stretch long, {runs_type}")
     )
-    runs = compared.select("anchor", "stretch", "runs").where(F.size("runs") > 0).unionByName(across)
+    runs = compared.select("stretch", "runs").where(F.size("runs") > 0).unionByName(across)
     removed = (
-        occurrences.join(runs, ["anchor", "stretch"])
+        occurrences.select("place", "stretch", "first").join(runs, "stretch")
         .select("place", "first", F.explode("runs").alias("run"))
         .groupBy("place")
         .agg(F.collect_list(F.struct(

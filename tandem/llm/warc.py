@@ -29,7 +29,7 @@ DICTIONARY_FRAME = (0x184D2A5D).to_bytes(4, "little")
 EMPTY_FRAME = (0x184D2A50).to_bytes(4, "little") + bytes(4)
 #: Payload bytes of one archive, about; a longer page makes a longer archive.
 ARCHIVE_BYTES = 16_000_000
-#: The dictionary is learned from at most so many pages, each of at most so many characters.
+#: The dictionary is learned from about so many pages, each of at most so many characters.
 SAMPLE_PAGES, SAMPLE_CHARS, DICTIONARY_BYTES = 400, 20_000, 65_536
 
 _RECORD_ID = "<urn:page:{}>"
@@ -149,8 +149,10 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYT
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     digest = F.unhex(F.sha1("html"))
     firsts = stored(pages.groupBy(digest.alias("digest")).agg(F.min("page_id").alias("first")))
-    sample = pages.where(F.length("html").between(1, SAMPLE_CHARS)).orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
-    dictionary = train_dictionary([r["html"].encode("utf-8", "surrogatepass") for r in sample.select("html").collect()])
+    place = F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sample = pages.where((place < SAMPLE_PAGES / max(1, pages.count())) & F.length("html").between(1, SAMPLE_CHARS))
+    samples = [r["html"].encode("utf-8", "surrogatepass") for r in sample.select("html").limit(2 * SAMPLE_PAGES).collect()]
+    dictionary = train_dictionary(samples)
 
     def archives(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: list[bytes] = []
