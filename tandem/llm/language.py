@@ -32,7 +32,9 @@ PER_LANGUAGE, IN_ALL = 250, 20_000
 LANDMARKS = 400
 RIDGE = 1e-2
 #: Characters looked at together; texts are taken whole, in overlapping steps.
-_STEP = 1 << 20
+_STEP = 1 << 18
+#: Texts whose presence vectors are held at a time.
+_ROWS = 256
 
 _letters: list[np.ndarray] = []
 
@@ -79,6 +81,9 @@ class Model:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Each text's language and a score from 0 to 1; undetermined, with 0, if it has no letter."""
+        if len(texts) > _ROWS:
+            parts = [self.predict(texts[i : i + _ROWS]) for i in range(0, len(texts), _ROWS)]
+            return [name for names, _ in parts for name in names], np.concatenate([score for _, score in parts])
         there, has_letter = presence(texts)
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
@@ -128,10 +133,12 @@ def learn(labelled: DataFrame, *, per_language: int = PER_LANGUAGE, in_all: int
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
     def vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in in_blocks(frames):
-            there, has_letter = presence(frame["text"].tolist())
-            packed = [np.packbits(row).tobytes() for row in there[has_letter]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"][has_letter], "lang": frame["lang"][has_letter], "packed": packed})
+        for block in in_blocks(frames):
+            for at in range(0, len(block), _ROWS):
+                frame = block.iloc[at : at + _ROWS]
+                there, has_letter = presence(frame["text"].tolist())
+                packed = [np.packbits(row).tobytes() for row in there[has_letter]]
+                yield pd.DataFrame({"doc_id": frame["doc_id"][has_letter], "lang": frame["lang"][has_letter], "packed": packed})
 
     sample = rows.where(place < share[F.col("lang")]).mapInPandas(vectors, "doc_id long, lang string, packed binary")
     found = sorted(sample.limit(2 * in_all).collect(), key=lambda r: (r["doc_id"], r["lang"]))

@@ -11,6 +11,8 @@ from tandem.session import checkpoint_dir, table_path
 
 #: Characters of text that one vectorised step handles at a time.
 BLOCK_CHARS = 2_000_000
+#: Rows that it handles at most, however short their texts.
+BLOCK_ROWS = 2_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +32,6 @@ def in_blocks(frames: Iterator[pd.DataFrame], text: str = "text", chars: int = B
         begin = 0
         while begin < len(frame):
             before = total[begin - 1] if begin else 0
-            end = max(begin + 1, int(total.searchsorted(before + chars, "right")))
+            end = min(begin + BLOCK_ROWS, max(begin + 1, int(total.searchsorted(before + chars, "right"))))
             yield frame.iloc[begin:end].reset_index(drop=True)
             begin = end
