@@ -54,7 +54,7 @@ def train_dictionary(samples: list[bytes]) -> bytes:
         return b"".join(samples)[:DICTIONARY_BYTES]
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def record(page_id: int | str | None, url: str | None, payload: bytes, refers_to: int | str | None) -> bytes:
     """One WARC record: a response with the payload, or a revisit of page ``refers_to`` without it."""
     block = _HTTP % len(payload) + (payload if refers_to is None else b"")
     uri = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or f"urn:page:{page_id}")
@@ -158,7 +158,8 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYT
         waiting: list[bytes] = []
         size = 0
         for frame in in_blocks(frames, "html"):
-            for page, url, html, refers_to in zip(*(frame[c].astype(object).where(frame[c].notna(), None) for c in ("page_id", "url", "html", "refers_to")), strict=True):
+            columns = (frame[c].astype(object).where(frame[c].notna(), None) for c in ("page_id", "url", "html", "refers_to"))
+            for page, url, html, refers_to in zip(*columns, strict=True):
                 waiting.append(record(page, url, html.encode("utf-8", "surrogatepass"), refers_to))
                 size += len(html)
                 if size >= archive_bytes:
@@ -167,9 +168,11 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYT
         if waiting:
             yield pd.DataFrame({"value": [archive(waiting, dictionary)]})
 
-    refers_to = F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to")
+    # as text, for pandas turns whole numbers beside nulls into floats
+    page_id = F.col("page_id").cast("string").alias("page_id")
+    refers_to = F.when(F.col("first") != F.col("page_id"), F.col("first").cast("string")).alias("refers_to")
     (
-        pages.withColumn("digest", digest).join(firsts, "digest").select("page_id", "url", "html", refers_to)
+        pages.withColumn("digest", digest).join(firsts, "digest").select(page_id, "url", "html", refers_to)
         .mapInPandas(archives, "value binary")
         .select(F.col("value").cast("string").alias("value"))
         .write.option("lineSep", EMPTY_FRAME.decode()).option("maxRecordsPerFile", 1).mode("append").text(path)
