@@ -12,7 +12,7 @@ from tandem.llm.decontamination import benchmark_matches, contamination, positio
 from tandem.llm.fingerprints import compare_edited, spliced
 from tandem.llm.language import identify, learn
 from tandem.llm.likelihood import learn_vocabulary, score, train
-from tests.llm.conftest import WORDS
+from llm.conftest import WORDS
 
 
 def words_of(text):
