@@ -17,18 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def item_support(baskets_df: DataFrame, items: str = "cars", item: str = "car_id") -> DataFrame:
-    """``(item, support)``: number of baskets whose (distinct) items include it."""
-    return (
-        baskets_df.select(F.explode(F.array_distinct(items)).alias(item))
-        .groupBy(item)
-        .agg(F.count(F.lit(1)).alias("support"))
-    )
+def item_support(members: DataFrame, item: str = "car_id") -> DataFrame:
+    """``(item, support)``: in how many baskets each item is, from one row per basket and item."""
+    return members.groupBy(item).agg(F.count(F.lit(1)).alias("support"))
 
 
-def frequent_cars(baskets_df: DataFrame, min_count: int = 5, items: str = "cars", item: str = "car_id") -> DataFrame:
+def frequent_cars(members: DataFrame, min_count: int = 5, item: str = "car_id") -> DataFrame:
     """Items with support of at least ``min_count`` (note: ``>=``, unlike the pair threshold)."""
-    return item_support(baskets_df, items, item).where(F.col("support") >= min_count)
+    return item_support(members, item).where(F.col("support") >= min_count)
 
 
 def min_count_for_support(n_baskets: int, min_support: float) -> int:
@@ -48,26 +44,14 @@ def frequent_itemsets(
     min_count: int | None = None,
     items: str = "cars",
     num_partitions: int | None = None,
-    max_basket_size: int | None = None,
 ) -> DataFrame:
     """Every non-empty itemset contained in at least the threshold number of baskets.
 
     Give either ``min_support`` (a fraction of all baskets, ``freq >= min_support * B``)
     or ``min_count`` (an absolute number of baskets). Output ``(items, freq)`` with
     items sorted ascending.
-
-    ``max_basket_size`` guards against a session so large that its subsets cannot be
-    enumerated: the job fails with an error rather than running away; no basket is
-    ever trimmed or dropped.
     """
     data = baskets_df.select(F.array_distinct(items).alias("items"))
-    if max_basket_size is not None:
-        biggest = data.agg(F.max(F.size("items"))).first()[0] or 0
-        if biggest > max_basket_size:
-            raise ValueError(
-                f"a basket holds {biggest} items, above max_basket_size={max_basket_size}; "
-                "use a shorter session gap or raise the limit"
-            )
     n_baskets = data.count()
     schema_items = data.schema["items"].dataType
     if n_baskets == 0:

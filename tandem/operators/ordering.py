@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tandem.functions.time import utc_day
+from tandem.session import checkpoint_dir
 
 
 def day_sort_key() -> list:
@@ -27,7 +28,9 @@ def day_ordered(log: DataFrame, num_partitions: int | None = None) -> DataFrame:
     key = day_sort_key()
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *key).sortWithinPartitions(*key)
-    indexed = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    # stored once: the offsets must be those of the very partitions that are numbered
+    checkpoint_dir(df.sparkSession)
+    indexed = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id()).checkpoint()
     counts = indexed.groupBy("_pid", "day").agg(F.min("_mono").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("day").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))

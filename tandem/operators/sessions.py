@@ -178,6 +178,13 @@ def baskets(
     )
 
 
+def basket_members(rows: DataFrame, gap_s: int = DEFAULT_GAP_S, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
+    """One row per basket and car in it, ``road_id, session_start, car_id``; no list of cars is built."""
+    per_car = _per_car(rows, gap_s, block_s)
+    kept = per_car.groupBy("road_id", "session_start").agg(F.sum("n").alias("n_rows")).where(F.col("n_rows") >= 2)
+    return per_car.join(kept, ["road_id", "session_start"], "left_semi").select("road_id", "session_start", "car_id")
+
+
 def basket_sizes(baskets_df: DataFrame) -> DataFrame:
     """Number of baskets per basket size ``(n_cars, n_baskets)``."""
     return baskets_df.groupBy("n_cars").agg(F.count(F.lit(1)).alias("n_baskets"))

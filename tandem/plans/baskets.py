@@ -116,6 +116,10 @@ def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.baskets(_rows(spark, data_dir), GAP_S)
 
 
+def _members(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ss.basket_members(_rows(spark, data_dir), GAP_S)
+
+
 def headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds between each distinct sighting and the previous one at its intersection."""
     return ss.headways(_rows(spark, data_dir))
@@ -143,7 +147,7 @@ def largest_baskets(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every car in a basket, the number of baskets holding it."""
-    return mining.item_support(_baskets(spark, data_dir))
+    return mining.item_support(_members(spark, data_dir))
 
 
 def _write_supports(
@@ -164,21 +168,23 @@ def frequent_cars(
     spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, out: str | None = None
 ) -> DataFrame:
     """Cars found in at least ``min_count`` baskets, with support; writes lines and the count."""
-    supports = mining.frequent_cars(_baskets(spark, data_dir), min_count)
+    supports = mining.frequent_cars(_members(spark, data_dir), min_count)
     return _write_supports(spark, supports, "frequent_cars", "car_id", out)
 
 
 def frequent_car_count(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
     """Exactly one row: the number of cars in at least ``min_count`` baskets."""
-    supports = mining.frequent_cars(_baskets(spark, data_dir), min_count)
+    supports = mining.frequent_cars(_members(spark, data_dir), min_count)
     return supports.agg(F.count(F.lit(1)).alias("n"))
 
 
-def support_lines(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+def support_lines(
+    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, out: str | None = None
+) -> DataFrame:
     """Frequent cars as ``(car,n)`` text lines; also written as a text file."""
-    supports = mining.frequent_cars(_baskets(spark, data_dir), min_count)
+    supports = mining.frequent_cars(_members(spark, data_dir), min_count)
     lines = supports.select(support_line("car_id", "support").alias("line"))
-    out = output_dir(spark, "support_lines")
+    out = output_dir(spark, "support_lines", out)
     lines.write.mode("overwrite").parquet(f"{out}/lines")
     stored = spark.read.parquet(f"{out}/lines")
     write_lines(stored, "line", f"{out}/support-lines")
@@ -205,9 +211,9 @@ def companion_sets(spark: SparkSession, data_dir: str, out: str | None = None) -
     return _mine(spark, _baskets(spark, data_dir), "companion_sets", out)
 
 
-def itemset_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def itemset_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Frequent car sets as ``[[a, b]],freq`` text lines."""
-    sets = companion_sets(spark, data_dir)
+    sets = companion_sets(spark, data_dir, out)
     return sets.select(itemset_line("items", "freq").alias("line"))
 
 
@@ -217,12 +223,15 @@ def _text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ss.plate_rows(parsed.select("car", "road", "ts"), car="car", road="road")
 
 
-def companion_sets_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def companion_sets_from_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The basket job end to end from raw export lines, ids as text; writes itemset lines."""
-    return _mine(spark, ss.baskets(_text_rows(spark, data_dir), GAP_S), "companion_sets_from_files")
+    return _mine(spark, ss.baskets(_text_rows(spark, data_dir), GAP_S), "companion_sets_from_files", out)
 
 
-def frequent_cars_from_files(spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT) -> DataFrame:
+def frequent_cars_from_files(
+    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, out: str | None = None
+) -> DataFrame:
     """The frequent-car job end to end from raw export lines, ids as text."""
-    supports = mining.frequent_cars(ss.baskets(_text_rows(spark, data_dir), GAP_S), min_count, item="car")
-    return _write_supports(spark, supports, "frequent_cars_from_files", "car")
+    members = ss.basket_members(_text_rows(spark, data_dir), GAP_S).withColumnRenamed("car_id", "car")
+    supports = mining.frequent_cars(members, min_count, "car")
+    return _write_supports(spark, supports, "frequent_cars_from_files", "car", out)

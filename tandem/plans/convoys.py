@@ -167,19 +167,21 @@ def count_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.count_levels(_companion_pairs(spark, data_dir))
 
 
-def convoy_lines(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
+def convoy_lines(spark: SparkSession, data_dir: str, mode: str = "overwrite", out: str | None = None) -> DataFrame:
     """Convoys as ``[car,car,...]n`` lines with ``repeat_num``; written sorted by count.
 
     ``mode`` chooses between replacing (``overwrite``) and extending (``append``) the file.
     """
-    stored = _convoys_from_pairs(spark, _companion_pairs(spark, data_dir), "convoy_lines", mode)
+    stored = _convoys_from_pairs(spark, _companion_pairs(spark, data_dir), "convoy_lines", mode, out)
     return stored.select(convoy_line("cars", "repeat_num").alias("line"), "repeat_num")
 
 
-def read_pair_files(spark: SparkSession, data_dir: str, table: str = "pair_lines") -> DataFrame:
+def read_pair_files(
+    spark: SparkSession, data_dir: str, table: str = "pair_lines", out: str | None = None
+) -> DataFrame:
     """Parse ``[car1,car2,n]`` lines (LF or CRLF) into typed pair counts; reports bad lines."""
     lines = read_lines(spark, data_dir, table)
-    out = output_dir(spark, "read_pair_files")
+    out = output_dir(spark, "read_pair_files", out)
     unparsed_pair_lines(lines).write.mode("overwrite").parquet(f"{out}/unparsed")
     log.info("read_pair_files: lines that do not parse are in %s/unparsed", out)
     return parse_pair_lines(lines)
@@ -200,14 +202,14 @@ def convoys_from_pair_files(
     return _convoys_from_pairs(spark, pairs, "convoys_from_pair_files", out=f"{out}/merge")
 
 
-def pruned_convoys(spark: SparkSession, data_dir: str) -> DataFrame:
+def pruned_convoys(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The full report flow: prune, count pairs above 20, merge equal counts into convoys.
 
     Writes the pruned sightings by day, the pair file and the convoy lines.
     """
-    out = output_dir(spark, "pruned_convoys")
-    write_partitioned(prune(read_sightings(spark, data_dir)), f"{out}/pruned")
-    pruned = spark.read.parquet(f"{out}/pruned").select("car_id", "road_id", "ts")
+    out = output_dir(spark, "pruned_convoys", out)
+    pruned = write_partitioned(prune(read_sightings(spark, data_dir)), f"{out}/pruned", replace_all=True)
+    pruned = pruned.select("car_id", "road_id", "ts")
     pairs = _stored(spark, enc.pair_counts(pruned, WINDOW_S, MORE_THAN), f"{out}/pairs")
     write_pair_file(pairs, f"{out}/result-all")
-    return _convoys_from_pairs(spark, pairs, "pruned_convoys")
+    return _convoys_from_pairs(spark, pairs, "pruned_convoys", out=f"{out}/merge")

@@ -144,8 +144,8 @@ def drop_rare_cars(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_sightings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Drop each day's busiest roads, then rare cars; writes the result partitioned by day."""
     out = output_dir(spark, "prune_sightings", out)
-    write_partitioned(pr.prune(read_sightings(spark, data_dir)), f"{out}/pruned")
-    return spark.read.parquet(f"{out}/pruned").select("car_id", "road_id", "ts", "day")
+    pruned = write_partitioned(pr.prune(read_sightings(spark, data_dir)), f"{out}/pruned", replace_all=True)
+    return pruned.select("car_id", "road_id", "ts", "day")
 
 
 def pruning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,24 +161,24 @@ def day_slice(spark: SparkSession, data_dir: str, day: str = CHECK_DAY) -> DataF
     )
 
 
-def write_sightings_by_day(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def write_sightings_by_day(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the log partitioned by UTC day; only the days written are replaced.
 
     Returns the stored table; reading ``day = d`` from it prunes to that folder.
     """
-    path = path or f"{output_dir(spark, 'write_sightings_by_day')}/sightings"
-    write_partitioned(with_day(read_sighting_log(spark, data_dir)), path)
-    return spark.read.parquet(path).select("car_id", "road_id", "ts", "recv_at", "day")
+    path = out or f"{output_dir(spark, 'write_sightings_by_day')}/sightings"
+    stored = write_partitioned(with_day(read_sighting_log(spark, data_dir)), path)
+    return stored.select("car_id", "road_id", "ts", "recv_at", "day")
 
 
-def day_ordered_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_ordered_sightings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each day's rows sorted by time, road, car (nulls first), arrival, numbered from 1.
 
     Writes one sorted output per day: a folder per day whose part files, in name
     order, hold the day's rows in order.
     """
     ordered = day_ordered(read_sighting_log(spark, data_dir))
-    out = output_dir(spark, "day_ordered_sightings")
+    out = output_dir(spark, "day_ordered_sightings", out)
     ordered.write.mode("overwrite").partitionBy("day").parquet(f"{out}/by_day")
     return spark.read.parquet(f"{out}/by_day").select("day", "seq", "car_id", "road_id", "ts", "recv_at")
 

@@ -153,12 +153,14 @@ def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sightings(spark, data_dir)
 
 
-def _save_pairs(spark: SparkSession, pairs: DataFrame, name: str, out: str | None = None) -> DataFrame:
+def _save_pairs(
+    spark: SparkSession, pairs: DataFrame, name: str, out: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Store pair counts, write the CRLF pair file from the stored copy, return the copy."""
     out = output_dir(spark, name, out)
     pairs.write.mode("overwrite").parquet(f"{out}/pairs")
     stored = spark.read.parquet(f"{out}/pairs")
-    write_pair_file(stored, f"{out}/result-all")
+    write_pair_file(stored, f"{out}/result-all", single_file=single_file)
     log.info("%s: pair file written to %s/result-all", name, out)
     return stored
 
@@ -286,13 +288,13 @@ def sightings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.agg(*[F.max(c).alias(c) for c in ("n_rows", "n_cars", "n_roads", "n_days", "max_repeat_num")])
 
 
-def pair_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_count_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The frequent pairs as pair-file lines ``[car1,car2,n]`` with ``repeat_num``.
 
     Also writes them as one CRLF text file sorted by count, replacing earlier output.
     """
     pairs = enc.pair_counts(_sightings(spark, data_dir), WINDOW_S, MORE_THAN)
-    stored = _save_pairs(spark, pairs, "pair_count_lines")
+    stored = _save_pairs(spark, pairs, "pair_count_lines", out, single_file=True)
     return stored.select(pair_line("car_id1", "car_id2", "repeat_num").alias("line"), "repeat_num")
 
 
@@ -302,8 +304,8 @@ def pruned_companion_pairs(spark: SparkSession, data_dir: str, out: str | None =
     Writes the pruned sightings partitioned by day and the pair file.
     """
     out = output_dir(spark, "pruned_companion_pairs", out)
-    write_partitioned(prune(_sightings(spark, data_dir)), f"{out}/pruned")
-    pruned = spark.read.parquet(f"{out}/pruned").select("car_id", "road_id", "ts")
+    pruned = write_partitioned(prune(_sightings(spark, data_dir)), f"{out}/pruned", replace_all=True)
+    pruned = pruned.select("car_id", "road_id", "ts")
     pairs = enc.pair_counts(pruned, WINDOW_S, MORE_THAN)
     return _save_pairs(spark, pairs, "pruned_companion_pairs", f"{out}/pair-file")
 

@@ -16,18 +16,21 @@ from tandem.functions.text import pair_line
 CRLF = "\r\n"
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str = "day", *, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_by``.
+def write_partitioned(df: DataFrame, path: str, partition_by: str = "day", *, replace_all: bool = False) -> DataFrame:
+    """Write ``df`` as Parquet partitioned by ``partition_by`` and return the stored table.
 
-    Overwrite is dynamic: only the partitions present in ``df`` are replaced and
-    other partitions of an existing table stay as they are.
+    Only the partitions present in ``df`` are replaced, unless ``replace_all``. Rows are
+    gathered by partition first, large ones in several tasks, so that not every task
+    writes a file for every partition. An empty ``df`` gives an empty table.
     """
     (
-        df.write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        df.hint("rebalance", partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
     )
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_lines(
@@ -49,19 +52,17 @@ def write_lines(
     out.select(F.col(line_col).alias("value")).write.mode(mode).option("lineSep", line_sep).text(path)
 
 
-def write_pair_file(pairs: DataFrame, path: str, *, mode: str = "overwrite", single_file: bool = True) -> None:
+def write_pair_file(pairs: DataFrame, path: str, *, mode: str = "overwrite", single_file: bool = False) -> None:
     """Write pair counts as ``[car1,car2,n]`` lines with CRLF endings, sorted by n descending.
 
-    The lines are range-partitioned and sorted in parallel. With ``single_file``
-    (the pair file's usual form) the sorted partitions are then concatenated in
-    order by one writer; the input is pairs above a threshold, far smaller than the
-    sightings. Without it, the part files in name order hold the lines in order.
+    The lines are sorted in parallel, and the part files in name order hold them in
+    order. With ``single_file`` one task sorts and writes all of them, for readers that
+    take a single file.
     """
     lines = pairs.select(
         pair_line("car_id1", "car_id2", "repeat_num").alias("value"),
         F.col("repeat_num"), F.col("car_id1"), F.col("car_id2"),
     )
-    ordered = lines.orderBy(F.desc("repeat_num"), "car_id1", "car_id2").select("value")
-    if single_file:
-        ordered = ordered.coalesce(1)
-    ordered.write.mode(mode).option("lineSep", CRLF).text(path)
+    order = [F.desc("repeat_num"), F.col("car_id1"), F.col("car_id2")]
+    ordered = lines.repartition(1).sortWithinPartitions(*order) if single_file else lines.orderBy(*order)
+    ordered.select("value").write.mode(mode).option("lineSep", CRLF).text(path)

@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tandem.operators import mining
 
 
@@ -51,7 +53,8 @@ def test_min_support_counts_baskets(spark):
 def test_item_support_and_frequent_cars(spark):
     baskets = [[1, 2], [2, 1, 2], [3], [2]]
     df = baskets_df(spark, baskets)
-    assert {r["car_id"]: r["support"] for r in mining.item_support(df).collect()} == {1: 2, 2: 3, 3: 1}
-    assert {r["car_id"] for r in mining.frequent_cars(df, min_count=2).collect()} == {1, 2}
+    members = df.select(F.explode(F.array_distinct("cars")).alias("car_id"))
+    assert {r["car_id"]: r["support"] for r in mining.item_support(members).collect()} == {1: 2, 2: 3, 3: 1}
+    assert {r["car_id"] for r in mining.frequent_cars(members, min_count=2).collect()} == {1, 2}
     singles = {r["items"][0]: r["freq"] for r in mining.frequent_itemsets(df, min_count=2).collect() if len(r["items"]) == 1}
-    assert singles == {r["car_id"]: r["support"] for r in mining.frequent_cars(df, min_count=2).collect()}
+    assert singles == {r["car_id"]: r["support"] for r in mining.frequent_cars(members, min_count=2).collect()}

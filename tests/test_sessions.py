@@ -6,6 +6,8 @@ import re
 import pytest
 from conftest import sightings_df
 
+from pyspark.sql import functions as F
+
 from tandem.operators import mining
 from tandem.operators import sessions as ss
 
@@ -64,7 +66,7 @@ def test_fixture_itemsets_and_supports(spark):
         b = ss.baskets(rows, drop_last_session=drop)
         sets = {tuple(r["items"]): r["freq"] for r in mining.frequent_itemsets(b, min_support=0.5).collect()}
         assert sets == {(1,): freq, (2,): freq, (1, 2): freq}
-        cars = {r["car_id"] for r in mining.frequent_cars(b, min_count=2).collect()}
+        cars = {r["car_id"] for r in mining.frequent_cars(b.select(F.explode("cars").alias("car_id")), min_count=2).collect()}
         assert cars == {1, 2}
 
 
@@ -103,13 +105,6 @@ def test_text_ids_order_by_code_point(spark):
     assert [r["cars"] for r in b] == [["007", "7", "10"]]
 
 
-def test_basket_size_guard(spark):
-    rows = [(c, 1, 100 + c) for c in range(30)]
-    b = ss.baskets(ss.distinct_rows(sightings_df(spark, rows)))
-    with pytest.raises(ValueError):
-        mining.frequent_itemsets(b, min_count=1, max_basket_size=10)
-
-
 def test_largest_baskets_and_sizes(spark):
     rows = ss.distinct_rows(sightings_df(spark, SESSION_ROWS))
     b = ss.baskets(rows)
