@@ -3,9 +3,10 @@
     python -m tandem JOB DATA_DIR [--more-than N] [--out FOLDER] [--master URL]
 
 ``JOB`` is a job name from ``tandem.plans`` (for example ``companion_pairs`` or
-``convoys_from_pair_files``). ``DATA_DIR`` holds the Parquet tables. Jobs that
-write files put them in ``--out`` (default: a new folder under the session's
-checkpoint folder). ``--more-than`` must be a whole number.
+``convoys_from_pair_files``). ``DATA_DIR`` holds the Parquet tables, or the text
+exports for ``convoys_from_exports``. Jobs that write files put them in ``--out``
+(default: a new folder under the session's checkpoint folder). ``--more-than`` must be
+a whole number.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ def find_job(name: str):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            if params[:2] in (["spark", "data_dir"], ["spark", "export_path"]):
                 return fn
     raise SystemExit(f"unknown job {name!r}")
 

@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from tandem.functions.time import floor_div, utc_day
 
 DEFAULT_WINDOW_S = 90
+#: Copies of a row made from one array.
+_REPEAT_STEP = 10_000
 
 
 def _check_window(window_s: int) -> int:
@@ -183,32 +185,54 @@ def road_hotspots(sightings: DataFrame, window_s: int = DEFAULT_WINDOW_S, more_t
     """
     pairs = unordered_row_pairs(weighted_rows(sightings), window_s)
     lo, hi, n = _canonical(pairs)
-    keyed = pairs.select("road_id", lo, hi, n)
-    frequent = (
-        keyed.groupBy("car_id1", "car_id2").agg(F.sum("n").alias("repeat_num"))
+    # a pair's list holds one entry per intersection where it met
+    per_pair = (
+        pairs.select("road_id", lo, hi, n)
+        .groupBy("road_id", "car_id1", "car_id2").agg(F.sum("n").alias("n"))
+        .groupBy("car_id1", "car_id2")
+        .agg(F.sum("n").alias("repeat_num"), F.collect_list(F.struct("road_id", "n")).alias("places"))
         .where(F.col("repeat_num") > check_threshold(more_than))
-        .select("car_id1", "car_id2")
     )
-    return (
-        keyed.join(frequent, ["car_id1", "car_id2"], "left_semi")
-        .groupBy("road_id", "car_id1", "car_id2").agg(F.sum("n").alias("n"))
-        .groupBy("road_id")
-        .agg((F.sum("n") * 2).alias("n_encounters"), F.count(F.lit(1)).alias("n_pairs"))
+    return per_pair.select(F.inline("places")).groupBy("road_id").agg(
+        (F.sum("n") * 2).alias("n_encounters"), F.count(F.lit(1)).alias("n_pairs")
+    )
+
+
+def steady_companions(sightings: DataFrame, window_s: int = DEFAULT_WINDOW_S, more_than: int = 20) -> DataFrame:
+    """Per frequent ordered pair, the share of the first car's sightings at which the second was there too.
+
+    Columns ``car_id1, car_id2, repeat_num, n_together, n_sightings, share``.
+    ``repeat_num`` counts every row; for the others, repeated rows count once.
+    """
+    weighted = weighted_rows(sightings)
+    n = F.col("w_a") * F.col("w_b")
+    both = unordered_row_pairs(weighted, window_s).select("road_id", F.inline(F.array(
+        F.struct(F.col("car_a").alias("car_id1"), F.col("car_b").alias("car_id2"), F.col("ts_a").alias("ts"), n.alias("n")),
+        F.struct(F.col("car_b").alias("car_id1"), F.col("car_a").alias("car_id2"), F.col("ts_b").alias("ts"), n.alias("n")),
+    )))
+    pairs = (
+        both.groupBy("car_id1", "car_id2", "road_id", "ts").agg(F.sum("n").alias("n"))
+        .groupBy("car_id1", "car_id2").agg(F.sum("n").alias("repeat_num"), F.count(F.lit(1)).alias("n_together"))
+        .where(F.col("repeat_num") > check_threshold(more_than))
+    )
+    seen = weighted.groupBy(F.col("car_id").alias("car_id1")).agg(F.count(F.lit(1)).alias("n_sightings"))
+    return pairs.join(seen, "car_id1").select(
+        "car_id1", "car_id2", "repeat_num", "n_together", "n_sightings",
+        (F.col("n_together") / F.col("n_sightings")).alias("share"),
     )
 
 
 def _repeat(df: DataFrame, times: Column) -> DataFrame:
-    """Repeat each row ``times`` times (bag semantics for weighted rows)."""
-    return df.withColumn("_rep", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).drop("_rep")
+    """Repeat each row ``times`` times (bag semantics for weighted rows), in steps that bound the arrays."""
+    done = F.explode(F.sequence(F.lit(0).cast("long"), times - 1, F.lit(_REPEAT_STEP).cast("long")))
+    step = F.least(F.lit(_REPEAT_STEP), F.col("_times") - F.col("_done")).cast("int")
+    steps = df.withColumn("_times", times).withColumn("_done", done)
+    return steps.withColumn("_rep", F.explode(F.array_repeat(F.lit(0), step))).drop("_times", "_done", "_rep")
 
 
 def encounters(sightings: DataFrame, window_s: int = DEFAULT_WINDOW_S) -> DataFrame:
     """The bag of encounters as ``(car_id1, car_id2)``: one row per ordered pair of rows."""
     pairs = unordered_row_pairs(weighted_rows(sightings), window_s)
-    return _encounter_bag(pairs)
-
-
-def _encounter_bag(pairs: DataFrame) -> DataFrame:
     both = pairs.select(
         (F.col("w_a") * F.col("w_b")).alias("m"),
         F.inline(F.array(
@@ -222,21 +246,11 @@ def _encounter_bag(pairs: DataFrame) -> DataFrame:
 def frequent_encounters(sightings: DataFrame, window_s: int = DEFAULT_WINDOW_S, more_than: int = 20) -> DataFrame:
     """Encounter rows of pairs with more than ``more_than`` encounters; duplicates kept.
 
-    The threshold is decided on aggregated counts; only the row pairs of frequent
-    pairs are expanded back into a bag.
+    The rows hold nothing but the two cars, so the counted pairs are repeated and the
+    band join runs once.
     """
-    weighted = weighted_rows(sightings)
-    pairs = unordered_row_pairs(weighted, window_s)
-    lo, hi, n = _canonical(pairs)
-    keyed = pairs.select("*", lo, hi)
-    frequent = (
-        keyed.groupBy("car_id1", "car_id2")
-        .agg(F.sum(F.col("w_a") * F.col("w_b")).alias("repeat_num"))
-        .where(F.col("repeat_num") > check_threshold(more_than))
-        .select("car_id1", "car_id2")
-    )
-    kept = keyed.join(frequent, ["car_id1", "car_id2"], "left_semi")
-    return _encounter_bag(kept)
+    counts = pair_counts(sightings, window_s, more_than)
+    return _repeat(counts, F.col("repeat_num")).select("car_id1", "car_id2")
 
 
 def _near_rows(weighted: DataFrame, mine: DataFrame, window_s: int) -> DataFrame:

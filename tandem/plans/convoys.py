@@ -17,8 +17,10 @@ from tandem.functions.text import convoy_line
 from tandem.operators import components as cc
 from tandem.operators import encounters as enc
 from tandem.operators.prune import prune
+from tandem.operators.routes import shared_stops
 from tandem.plans.daily import PRUNED_ROWS_CTE
 from tandem.session import output_dir
+from tandem.sources.files import read_pair_text, read_sightings_csv
 from tandem.sources.lines import parse_pair_lines, unparsed_pair_lines
 from tandem.sources.sinks import write_lines, write_pair_file, write_partitioned
 from tandem.sources.tables import read_lines, read_sightings
@@ -67,6 +69,22 @@ CONVOYS_SQL = _LEVEL_COMPONENTS + """
 SELECT repeat_num, convoy_id, list(car ORDER BY car) AS cars FROM lab GROUP BY 1, 2
 """
 
+CONVOY_ROUTES_SQL = _LEVEL_COMPONENTS + """,
+m AS (
+  SELECT DISTINCT l.repeat_num, l.convoy_id, s.road_id, s.ts, s.car_id
+  FROM lab l JOIN s ON s.car_id = l.car),
+g AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER w < 90 THEN 0 ELSE 1 END AS starts
+  FROM m WINDOW w AS (PARTITION BY repeat_num, convoy_id, road_id ORDER BY ts, car_id)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY repeat_num, convoy_id, road_id ORDER BY ts, car_id) AS grp FROM g),
+stops AS (
+  SELECT repeat_num, convoy_id, road_id, min(ts) AS start_ts, max(ts) AS end_ts, list_sort(list(DISTINCT car_id)) AS cars
+  FROM n GROUP BY repeat_num, convoy_id, road_id, grp HAVING count(DISTINCT car_id) >= 2)
+SELECT repeat_num, convoy_id, row_number() OVER (PARTITION BY repeat_num, convoy_id ORDER BY start_ts, road_id) AS stop_no,
+       road_id, start_ts, end_ts, cars
+FROM stops
+"""
+
 CONVOY_MEMBERSHIP_SQL = _LEVEL_COMPONENTS + """
 SELECT car AS car_id, count(*) AS n_convoys, max(repeat_num) AS max_repeat_num FROM lab GROUP BY car
 """
@@ -162,6 +180,14 @@ def convoy_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.convoy_membership(_level_labels(spark, pairs))
 
 
+def convoy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intersections that members of each convoy passed together, numbered in time order."""
+    out = output_dir(spark, "convoy_routes")
+    sightings = read_sightings(spark, data_dir)
+    pairs = _stored(spark, enc.pair_counts(sightings, WINDOW_S, MORE_THAN), f"{out}/pairs")
+    return shared_stops(sightings, _level_labels(spark, pairs), WINDOW_S)
+
+
 def count_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct count of frequent pairs: unordered pairs and distinct cars at that level."""
     return cc.count_levels(_companion_pairs(spark, data_dir))
@@ -202,6 +228,23 @@ def convoys_from_pair_files(
     return _convoys_from_pairs(spark, pairs, "convoys_from_pair_files", out=f"{out}/merge")
 
 
+def convoys_from_exports(
+    spark: SparkSession, export_path: str, more_than: int | str = MORE_THAN, out: str | None = None, mode: str = "overwrite"
+) -> DataFrame:
+    """The whole chain on text files: read ``car,road,time`` exports, write the pair file, merge what it holds.
+
+    ``out`` gets the pair file (``result-all``, replaced) and the convoy lines
+    (``merge/tuples``, replaced or extended as ``mode`` says). Lines without a car are
+    left out.
+    """
+    more_than = enc.check_threshold(more_than)
+    out = output_dir(spark, "convoys_from_exports", out)
+    pairs = enc.pair_counts(read_sightings_csv(spark, export_path), WINDOW_S, more_than)
+    write_pair_file(_stored(spark, pairs, f"{out}/pairs"), f"{out}/result-all")
+    written = read_pair_text(spark, f"{out}/result-all")
+    return _convoys_from_pairs(spark, written, "convoys_from_exports", mode, f"{out}/merge")
+
+
 def pruned_convoys(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The full report flow: prune, count pairs above 20, merge equal counts into convoys.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tandem.functions.text import normalize_text
 from tandem.functions.time import SECONDS_PER_DAY, day_start, utc_day
+from tandem.operators import moves
 from tandem.operators import prune as pr
 from tandem.operators.ordering import day_ordered
 from tandem.operators.sessions import headways, plate_rows
@@ -116,6 +117,36 @@ SELECT road_id, ts, car_id, ts - lag(ts) OVER (PARTITION BY road_id ORDER BY ts,
 """
 
 
+CLONED_PLATES_SQL = """
+WITH d AS (
+  SELECT DISTINCT s.car_id, s.road_id, s.ts, r.lat, r.lon
+  FROM sightings s JOIN roads r ON s.road_id = r.road_id WHERE s.car_id IS NOT NULL),
+m AS (
+  SELECT car_id, lag(road_id) OVER w AS prev_road_id, lag(ts) OVER w AS prev_ts, road_id, ts,
+         lag(lat) OVER w AS lat1, lag(lon) OVER w AS lon1, lat, lon
+  FROM d WINDOW w AS (PARTITION BY car_id ORDER BY ts, road_id)),
+k AS (
+  SELECT *, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(lat - lat1) / 2), 2)
+            + cos(radians(lat1)) * cos(radians(lat)) * pow(sin(radians(lon - lon1) / 2), 2)))) AS distance_km
+  FROM m WHERE prev_ts IS NOT NULL)
+SELECT car_id, prev_road_id, prev_ts, road_id, ts, distance_km FROM k WHERE distance_km > 200 * (ts - prev_ts) / 3600
+"""
+
+TRIP_FLOWS_SQL = """
+WITH d AS (SELECT DISTINCT car_id, road_id, ts FROM sightings WHERE car_id IS NOT NULL),
+g AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER w < 1800 THEN 0 ELSE 1 END AS starts
+  FROM d WINDOW w AS (PARTITION BY car_id ORDER BY ts, road_id)),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY car_id ORDER BY ts, road_id) AS trip FROM g),
+t AS (
+  SELECT car_id, min(ts) AS start_ts, first(road_id ORDER BY ts, road_id) AS a, last(road_id ORDER BY ts, road_id) AS b
+  FROM n GROUP BY car_id, trip HAVING count(*) >= 2)
+SELECT DATE '1970-01-01' + CAST(floor(start_ts / 86400) AS INTEGER) AS day, ra.district AS from_district, rb.district AS to_district,
+       count(*) AS n_trips, count(DISTINCT car_id) AS n_cars
+FROM t LEFT JOIN roads ra ON ra.road_id = a LEFT JOIN roads rb ON rb.road_id = b GROUP BY 1, 2, 3
+"""
+
+
 def road_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per intersection per UTC day (null cars and repeats included)."""
     return pr.road_volume(read_sighting_log(spark, data_dir).select("road_id", "ts"))
@@ -230,6 +261,16 @@ def district_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cloned_plates(spark: SparkSession, data_dir: str, max_kmh: float = moves.DEFAULT_MAX_KMH) -> DataFrame:
+    """Moves of a plate that no car can make, a sign of a copied or misread plate."""
+    return moves.impossible_moves(read_sightings(spark, data_dir), read_table(spark, data_dir, "roads"), max_kmh)
+
+
+def trip_flows(spark: SparkSession, data_dir: str, gap_s: int = moves.DEFAULT_TRIP_GAP_S) -> DataFrame:
+    """Trips and cars per day between districts, to see where traffic comes from and goes to."""
+    return moves.trip_flows(read_sightings(spark, data_dir), read_table(spark, data_dir, "roads"), gap_s)
+
+
 def watchlist_reasons(watchlist: DataFrame) -> DataFrame:
     """Per listed car, its distinct normalized reasons in code-point order."""
     return (
@@ -280,7 +321,3 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str, accuracy: int = 100
         "day", "n", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p99_s")
     )
 
-
-def headways_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seconds since the previous sighting at the same intersection (null for the first)."""
-    return headways(plate_rows(read_sightings(spark, data_dir)))

@@ -149,6 +149,27 @@ GROUP BY 1, 2 HAVING count(*) > 20
 """
 
 
+STEADY_COMPANIONS_SQL = _ENCOUNTERS_CTE + """,
+t AS (SELECT car_id, count(DISTINCT (road_id, ts)) AS n_sightings FROM s GROUP BY 1)
+SELECT car_id1, car_id2, count(*) AS repeat_num, count(DISTINCT (road_id, ts1)) AS n_together, any_value(n_sightings) AS n_sightings,
+       count(DISTINCT (road_id, ts1)) / any_value(n_sightings) AS share
+FROM enc JOIN t ON t.car_id = car_id1 GROUP BY car_id1, car_id2 HAVING count(*) > 20
+"""
+
+PRUNING_LOSSES_SQL = PRUNED_ROWS_CTE + """,
+before AS (
+  SELECT a.car_id AS car_id1, b.car_id AS car_id2, count(*) AS repeat_num
+  FROM s a JOIN s b ON a.road_id = b.road_id AND abs(a.ts - b.ts) < 90 AND a.car_id <> b.car_id
+  GROUP BY 1, 2 HAVING count(*) > 20),
+after AS (
+  SELECT a.car_id AS car_id1, b.car_id AS car_id2, count(*) AS n
+  FROM o a JOIN o b ON a.road_id = b.road_id AND abs(a.ts - b.ts) < 90 AND a.car_id <> b.car_id
+  GROUP BY 1, 2)
+SELECT car_id1, car_id2, repeat_num, coalesce(n, 0) AS pruned_repeat_num, coalesce(n, 0) > 20 AS kept
+FROM before LEFT JOIN after USING (car_id1, car_id2)
+"""
+
+
 def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sightings(spark, data_dir)
 
@@ -266,6 +287,26 @@ def road_pair_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.road_hotspots(_sightings(spark, data_dir), WINDOW_S, MORE_THAN)
 
 
+def steady_companions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per frequent pair, how much of the first car's traffic the second one shares.
+
+    Tells cars that always travel together from busy cars that meet by chance.
+    """
+    return enc.steady_companions(_sightings(spark, data_dir), WINDOW_S, MORE_THAN)
+
+
+def pruning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each frequent pair's encounters before and after pruning, and whether it stays frequent."""
+    rows = _sightings(spark, data_dir)
+    before = enc.unordered_pair_counts(rows, WINDOW_S, MORE_THAN)
+    after = enc.unordered_pair_counts(prune(rows).select("car_id", "road_id", "ts"), WINDOW_S)
+    left = F.coalesce("pruned_repeat_num", F.lit(0).cast("long"))
+    both = before.join(after.withColumnRenamed("repeat_num", "pruned_repeat_num"), ["car_id1", "car_id2"], "left")
+    return enc.mirror(both.withColumn("pruned_repeat_num", left), keys=("pruned_repeat_num",)).select(
+        "car_id1", "car_id2", "repeat_num", "pruned_repeat_num", (F.col("pruned_repeat_num") > MORE_THAN).alias("kept")
+    )
+
+
 def sightings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: rows, cars, roads, UTC days and the highest 90-second pair count.
 
@@ -323,8 +364,10 @@ __all__ = [
     "pair_counts",
     "pair_meeting_days",
     "pruned_companion_pairs",
+    "pruning_losses",
     "road_pair_hotspots",
     "sightings_summary",
+    "steady_companions",
     "top_pairs",
     "trip_pair_counts",
     "unordered_pair_counts",

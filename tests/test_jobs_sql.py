@@ -47,6 +47,10 @@ CASES = [
     (pairs.pair_count_lines, pairs.PAIR_COUNT_LINES_SQL),
     (pairs.pair_meeting_days, pairs.PAIR_MEETING_DAYS_SQL),
     (pairs.road_pair_hotspots, pairs.ROAD_PAIR_HOTSPOTS_SQL),
+    (pairs.steady_companions, pairs.STEADY_COMPANIONS_SQL),
+    (pairs.pruning_losses, pairs.PRUNING_LOSSES_SQL),
+    (daily.trip_flows, daily.TRIP_FLOWS_SQL),
+    (convoys.convoy_routes, convoys.CONVOY_ROUTES_SQL),
     (baskets.headways, daily.HEADWAYS_SQL),
     (baskets.sessions, baskets.SESSIONS_SQL),
     (baskets.baskets, baskets.BASKETS_SQL),
@@ -79,6 +83,17 @@ def test_job_matches_sql(spark, data_root, folder, job, sql):
     assert spark_rows(job(spark, data_dir)) == duckdb_rows(sql, data_dir)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cloned_plates_match_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables")
+    got = spark_rows(daily.cloned_plates(spark, data_dir))
+    want = duckdb_rows(daily.CLONED_PLATES_SQL, data_dir)
+    assert got and [r[:5] for r in got] == [r[:5] for r in want]
+    assert [r[5] for r in got] == pytest.approx([r[5] for r in want])
+
+
 def test_quarantine_is_the_rest(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     bad = {tuple(r) for r in lines.quarantine_sighting_lines(spark, data_dir).select("source_file", "line_no", "line").collect()}
