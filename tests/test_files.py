@@ -27,6 +27,15 @@ def test_read_sighting_files_modes(spark, tmp_path):
         files.read_sighting_files(spark, str(tmp_path / "in"), on_error="fail")
 
 
+def test_fail_mode_follows_the_chosen_rule(spark, tmp_path):
+    # a line with a closing semicolon, made up for the test
+    write_text(tmp_path / "in", "a.csv", "1,10,1000;\r\n\r\n")
+    path = str(tmp_path / "in")
+    assert [r["ts"] for r in files.read_sighting_files(spark, path, "trimmed", on_error="fail").collect()] == [1000]
+    with pytest.raises(ValueError, match="strict mode"):
+        files.read_sighting_files(spark, path, "strict", on_error="fail")
+
+
 def test_csv_reader_and_days(spark, tmp_path):
     write_text(tmp_path / "csv", "a.csv", "1,10,86400,extra\n2,20,172800\ncar,road,time\n")
     df = files.read_sightings_csv(spark, str(tmp_path / "csv"))
