@@ -1,10 +1,11 @@
 """Run a job from the command line.
 
-    python -m tandem JOB DATA_DIR [--more-than N] [--out FOLDER] [--master URL]
+    python -m tandem JOB DATA_DIR [--more-than N] [--text FOLDER] [--out FOLDER] [--master URL]
 
 ``JOB`` is a job name from ``tandem.plans`` (for example ``companion_pairs`` or
 ``convoys_from_pair_files``). ``DATA_DIR`` holds the Parquet tables, or the text
-exports for ``convoys_from_exports``. Jobs that write files put them in ``--out``
+exports for ``convoys_from_exports``. Jobs that read lines take those of the text files
+in ``--text`` instead of their table. Jobs that write files put them in ``--out``
 (default: a new folder under the session's checkpoint folder). ``--more-than`` must be
 a whole number.
 """
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job")
     parser.add_argument("data_dir")
     parser.add_argument("--more-than", dest="more_than")
+    parser.add_argument("--text")
     parser.add_argument("--out")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
@@ -49,6 +51,10 @@ def main(argv: list[str] | None = None) -> int:
             kwargs["more_than"] = check_threshold(args.more_than)
         except ValueError as e:
             raise SystemExit(str(e)) from None
+    if args.text:
+        if "text_path" not in params:
+            raise SystemExit(f"{args.job} reads no text files")
+        kwargs["text_path"] = args.text
     if args.out:
         if "out" not in params:
             raise SystemExit(f"{args.job} writes no files")

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tandem.functions.time import floor_div, utc_day
+from tandem.session import stored_table
 
 DEFAULT_WINDOW_S = 90
 #: Copies of a row made from one array.
@@ -253,21 +254,21 @@ def frequent_encounters(sightings: DataFrame, window_s: int = DEFAULT_WINDOW_S,
     return _repeat(counts, F.col("repeat_num")).select("car_id1", "car_id2")
 
 
-def _near_rows(weighted: DataFrame, mine: DataFrame, window_s: int) -> DataFrame:
-    """Join ``mine`` (weighted rows of some cars) with every row within the window.
+def _near_rows(sightings: DataFrame, mine: DataFrame, window_s: int) -> DataFrame:
+    """Join ``mine`` (rows of some cars) with every row within the window.
 
-    ``mine`` is copied to its bucket and both neighbours; the log side is not copied.
-    Columns: ``road_id, car_id, ts, w_a, companion_id, companion_ts, w_b``.
+    Repeated rows of ``mine`` are collapsed and stored first. Spark then knows how large
+    they are, and broadcasts them when they are small, so that the log is neither
+    aggregated nor shuffled. They are copied to their bucket and both neighbours.
+    Columns: ``road_id, car_id, ts, w, companion_id, companion_ts``.
     """
     window_s = _check_window(window_s)
     bucket = floor_div("ts", window_s)
-    near = mine.select(
-        "road_id", "car_id", "ts", F.col("w").alias("w_a"),
-        F.explode(F.sequence(bucket - 1, bucket + 1)).alias("bucket"),
+    near = stored_table(weighted_rows(mine), "car_rows").select(
+        "road_id", "car_id", "ts", "w", F.explode(F.sequence(bucket - 1, bucket + 1)).alias("bucket")
     )
-    others = weighted.select(
-        "road_id", bucket.alias("bucket"), F.col("car_id").alias("companion_id"),
-        F.col("ts").alias("companion_ts"), F.col("w").alias("w_b"),
+    others = sightings.where(F.col("car_id").isNotNull()).select(
+        "road_id", bucket.alias("bucket"), F.col("car_id").alias("companion_id"), F.col("ts").alias("companion_ts")
     )
     return near.join(others, ["road_id", "bucket"]).where(
         (F.abs(F.col("ts") - F.col("companion_ts")) < window_s)
@@ -276,26 +277,15 @@ def _near_rows(weighted: DataFrame, mine: DataFrame, window_s: int) -> DataFrame
 
 
 def meetings_of(sightings: DataFrame, car_id: int, window_s: int = DEFAULT_WINDOW_S) -> DataFrame:
-    """Every encounter of one car: ``road_id, ts, companion_id, companion_ts`` (a bag).
-
-    The car's own rows are the small side; AQE broadcasts them when they are small
-    at runtime instead of shuffling the whole log.
-    """
-    weighted = weighted_rows(sightings)
-    mine = weighted.where(F.col("car_id") == F.lit(car_id))
-    met = _near_rows(weighted, mine, window_s)
-    return _repeat(met, F.col("w_a") * F.col("w_b")).select("road_id", "ts", "companion_id", "companion_ts")
+    """Every encounter of one car: ``road_id, ts, companion_id, companion_ts`` (a bag)."""
+    met = _near_rows(sightings, sightings.where(F.col("car_id") == F.lit(car_id)), window_s)
+    return _repeat(met, F.col("w")).select("road_id", "ts", "companion_id", "companion_ts")
 
 
 def companions_of(sightings: DataFrame, car_id: int, window_s: int = DEFAULT_WINDOW_S) -> DataFrame:
     """Every car that met ``car_id``, with the number of encounters ``(companion_id, repeat_num)``."""
-    weighted = weighted_rows(sightings)
-    mine = weighted.where(F.col("car_id") == F.lit(car_id))
-    return (
-        _near_rows(weighted, mine, window_s)
-        .groupBy("companion_id")
-        .agg(F.sum(F.col("w_a") * F.col("w_b")).alias("repeat_num"))
-    )
+    met = _near_rows(sightings, sightings.where(F.col("car_id") == F.lit(car_id)), window_s)
+    return met.groupBy("companion_id").agg(F.sum("w").alias("repeat_num"))
 
 
 def companions_of_set(sightings: DataFrame, cars: DataFrame, window_s: int = DEFAULT_WINDOW_S, more_than: int | None = None) -> DataFrame:
@@ -305,13 +295,8 @@ def companions_of_set(sightings: DataFrame, cars: DataFrame, window_s: int = DEF
     the listed cars' traffic, not with all pairs. A companion that is itself listed
     appears in both directions.
     """
-    weighted = weighted_rows(sightings)
-    mine = weighted.join(cars.select("car_id").distinct(), "car_id", "left_semi")
-    counts = (
-        _near_rows(weighted, mine, window_s)
-        .groupBy("car_id", "companion_id")
-        .agg(F.sum(F.col("w_a") * F.col("w_b")).alias("repeat_num"))
-    )
+    mine = sightings.join(cars.select("car_id").distinct(), "car_id", "left_semi")
+    counts = _near_rows(sightings, mine, window_s).groupBy("car_id", "companion_id").agg(F.sum("w").alias("repeat_num"))
     if more_than is not None:
         counts = counts.where(F.col("repeat_num") > check_threshold(more_than))
     return counts

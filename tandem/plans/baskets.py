@@ -217,21 +217,29 @@ def itemset_lines(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return sets.select(itemset_line("items", "freq").alias("line"))
 
 
-def _text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _text_rows(spark: SparkSession, data_dir: str, text_path: str | None) -> DataFrame:
     """Rows parsed as the basket jobs did: ids kept as text, distinct (car, road, ts)."""
-    parsed = parse_sighting_lines_stripped(read_lines(spark, data_dir))
+    parsed = parse_sighting_lines_stripped(read_lines(spark, data_dir, text_path=text_path))
     return ss.plate_rows(parsed.select("car", "road", "ts"), car="car", road="road")
 
 
-def companion_sets_from_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The basket job end to end from raw export lines, ids as text; writes itemset lines."""
-    return _mine(spark, ss.baskets(_text_rows(spark, data_dir), GAP_S), "companion_sets_from_files", out)
+def companion_sets_from_files(
+    spark: SparkSession, data_dir: str, out: str | None = None, text_path: str | None = None
+) -> DataFrame:
+    """The basket job end to end from raw export lines, ids as text; writes itemset lines.
+
+    Reads the text files in ``text_path`` if given.
+    """
+    return _mine(spark, ss.baskets(_text_rows(spark, data_dir, text_path), GAP_S), "companion_sets_from_files", out)
 
 
 def frequent_cars_from_files(
-    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, out: str | None = None
+    spark: SparkSession, data_dir: str, min_count: int = MIN_COUNT, out: str | None = None, text_path: str | None = None
 ) -> DataFrame:
-    """The frequent-car job end to end from raw export lines, ids as text."""
-    members = ss.basket_members(_text_rows(spark, data_dir), GAP_S).withColumnRenamed("car_id", "car")
+    """The frequent-car job end to end from raw export lines, ids as text.
+
+    Reads the text files in ``text_path`` if given.
+    """
+    members = ss.basket_members(_text_rows(spark, data_dir, text_path), GAP_S).withColumnRenamed("car_id", "car")
     supports = mining.frequent_cars(members, min_count, "car")
     return _write_supports(spark, supports, "frequent_cars_from_files", "car", out)

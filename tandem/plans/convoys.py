@@ -203,10 +203,13 @@ def convoy_lines(spark: SparkSession, data_dir: str, mode: str = "overwrite", ou
 
 
 def read_pair_files(
-    spark: SparkSession, data_dir: str, table: str = "pair_lines", out: str | None = None
+    spark: SparkSession, data_dir: str, table: str = "pair_lines", out: str | None = None, text_path: str | None = None
 ) -> DataFrame:
-    """Parse ``[car1,car2,n]`` lines (LF or CRLF) into typed pair counts; reports bad lines."""
-    lines = read_lines(spark, data_dir, table)
+    """Parse ``[car1,car2,n]`` lines (LF or CRLF) into typed pair counts; reports bad lines.
+
+    The lines are those of the pair files in ``text_path`` if given, else of ``table``.
+    """
+    lines = read_lines(spark, data_dir, table, text_path)
     out = output_dir(spark, "read_pair_files", out)
     unparsed_pair_lines(lines).write.mode("overwrite").parquet(f"{out}/unparsed")
     log.info("read_pair_files: lines that do not parse are in %s/unparsed", out)
@@ -214,14 +217,15 @@ def read_pair_files(
 
 
 def convoys_from_pair_files(
-    spark: SparkSession, data_dir: str, table: str = "pair_lines", out: str | None = None
+    spark: SparkSession, data_dir: str, table: str = "pair_lines", out: str | None = None, text_path: str | None = None
 ) -> DataFrame:
     """The separate merge step: read written pair files and merge equal-count pairs into convoys.
 
     A pair written in both directions or twice is one edge. Lines that do not parse
-    are reported; convoy lines are written.
+    are reported; convoy lines are written. ``text_path`` names the folder of pair files
+    that :func:`tandem.plans.pairs.companion_pairs` wrote; without it ``table`` is read.
     """
-    lines = read_lines(spark, data_dir, table)
+    lines = read_lines(spark, data_dir, table, text_path)
     out = output_dir(spark, "convoys_from_pair_files", out)
     unparsed_pair_lines(lines).write.mode("overwrite").parquet(f"{out}/unparsed")
     pairs = parse_pair_lines(lines).select("car_id1", "car_id2", "repeat_num")

@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from tandem.functions.time import utc_day
 from tandem.session import output_dir, table_path
 from tandem.sources import lines as ln
-from tandem.sources.tables import LINE_SCHEMA, distinct_deliveries, read_lines
+from tandem.sources.tables import LINE_SCHEMA, distinct_deliveries, read_lines, read_text_files
 
 log = logging.getLogger(__name__)
 
@@ -138,12 +138,18 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, target: str) -> DataFram
     return spark.read.schema(_TABLE_SCHEMA).parquet(table)
 
 
-def ingest_sighting_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Load export lines into the clean sightings table; reruns only add unseen files.
+def ingest_sighting_files(
+    spark: SparkSession, data_dir: str, out: str | None = None, text_path: str | None = None
+) -> DataFrame:
+    """Load export lines into the clean sightings table in ``out``; reruns only add unseen files.
 
-    Lines are read with an explicit schema; see :func:`ingest_lines` for the merge.
+    Lines come from the text files in ``text_path`` if given, else from ``sighting_lines``,
+    read with an explicit schema; see :func:`ingest_lines` for the merge.
     """
-    target = target or output_dir(spark, "ingest_sighting_files")
-    lines = spark.read.schema(LINE_SCHEMA).parquet(table_path(data_dir, "sighting_lines"))
-    log.info("ingest_sighting_files: merging into %s", target)
-    return ingest_lines(spark, lines, target)
+    out = output_dir(spark, "ingest_sighting_files", out)
+    if text_path:
+        lines = read_text_files(spark, text_path)
+    else:
+        lines = spark.read.schema(LINE_SCHEMA).parquet(table_path(data_dir, "sighting_lines"))
+    log.info("ingest_sighting_files: merging into %s", out)
+    return ingest_lines(spark, lines, out)

@@ -220,16 +220,16 @@ def companion_pairs(
 
 def companion_pairs_from_files(
     spark: SparkSession, data_dir: str, more_than: int | str = MORE_THAN, lines_table: str = "sighting_lines",
-    out: str | None = None,
+    out: str | None = None, text_path: str | None = None,
 ) -> DataFrame:
-    """The pair job end to end from raw export lines.
+    """The pair job end to end from raw export lines, of text files if ``text_path`` names some.
 
     Lines delivered twice (same file and line number) count once; invalid lines are
     quarantined with their file and line number; valid ones are counted like
     :func:`companion_pairs` and the pair file is written.
     """
     more_than = enc.check_threshold(more_than)
-    lines = distinct_deliveries(read_lines(spark, data_dir, lines_table))
+    lines = distinct_deliveries(read_lines(spark, data_dir, lines_table, text_path))
     out = output_dir(spark, "companion_pairs_from_files", out)
     quarantine_sighting_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
     rows = parse_sighting_lines(lines).select("car_id", "road_id", "ts")

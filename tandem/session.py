@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session settings the jobs are designed around. AQE re-plans joins at runtime
 #: (broadcast when a side turns out small, splitting skewed partitions), which the
@@ -66,6 +66,13 @@ def output_dir(spark: SparkSession, name: str, out: str | None = None) -> str:
     return f"{base}/tandem-out/{name}/{uuid.uuid4().hex[:12]}"
 
 
+def stored_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that Spark knows its size."""
+    path = output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Path of a Parquet table named ``table`` inside ``data_dir``."""
     return os.path.join(data_dir, f"{table}.parquet")

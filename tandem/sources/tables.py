@@ -6,12 +6,12 @@ columns and Catalyst pushes later filters into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tandem.functions.time import utc_day
-from tandem.session import table_path
+from tandem.session import stored_table, table_path
 
 #: A typed sighting: vehicle, intersection, epoch seconds.
 SIGHTING_SCHEMA = T.StructType([
@@ -58,26 +58,38 @@ def with_day(df: DataFrame, ts: str = "ts") -> DataFrame:
     return df.withColumn("day", utc_day(ts))
 
 
-def read_lines(spark: SparkSession, data_dir: str, table: str = "sighting_lines") -> DataFrame:
-    """Raw export lines as ``source_file, line_no, line``."""
+def read_lines(
+    spark: SparkSession, data_dir: str, table: str = "sighting_lines", text_path: str | None = None
+) -> DataFrame:
+    """Raw lines as ``source_file, line_no, line``: of the text files in ``text_path`` if given, else of ``table``."""
+    if text_path:
+        return read_text_files(spark, text_path)
     return read_table(spark, data_dir, table).select("source_file", "line_no", "line")
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as ``source_file, line_no, line`` (line numbers are 1-based per file).
 
-    Files are read whole (``wholetext``) so each line keeps its position and its
-    carriage return; one file is one task, which matches how export files arrive.
+    A line keeps its carriage return. Several tasks read a large file, a block each, so
+    a line's number is its place in the block after the lines of earlier blocks. The
+    lines are stored once, because places hold only for the blocks they were read in.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value")
+    lines = stored_table(
+        spark.read.option("lineSep", "\n").text(path).select(
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        ),
+        "text_lines",
     )
-    lines = files.select(
-        "source_file",
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"),
+    blocks = lines.groupBy("source_file", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "source_file", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("offset")
     )
-    return lines.select(
-        "source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"
+    return lines.join(offsets, ["source_file", "block"]).select(
+        "source_file", (F.col("place") + F.col("offset")).alias("line_no"), "line"
     )
 
 

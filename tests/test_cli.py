@@ -20,6 +20,9 @@ def test_unknown_job_and_misplaced_options():
     with pytest.raises(SystemExit) as err:
         main(["road_volume", "/nowhere", "--more-than", "3"])
     assert "takes no threshold" in str(err.value)
+    with pytest.raises(SystemExit) as err:
+        main(["road_volume", "/nowhere", "--text", "/tmp/x"])
+    assert "reads no text files" in str(err.value)
 
 
 def test_jobs_are_found_by_name():

@@ -7,6 +7,7 @@ import pytest
 from conftest import sightings_df
 
 from tandem.operators import encounters as enc
+from tandem.sources.tables import read_sightings
 
 
 def brute_pairs(rows, window=90):
@@ -180,3 +181,12 @@ def test_hot_bucket_is_split_and_counts_stay_exact(spark):
                 spark.conf.set(k, v)
     assert "skew=true" in plan
     assert got == brute_pairs(rows)
+
+
+def test_car_lookups_do_not_shuffle_the_log(spark, data_root):
+    log = read_sightings(spark, f"{data_root}/sf0.001")
+    met = enc.meetings_of(log, 900000001)
+    assert met.count()
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert "Exchange hashpartitioning" not in plan

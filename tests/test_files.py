@@ -6,6 +6,7 @@ import pytest
 
 from tandem.sources import files
 from tandem.sources.sinks import write_partitioned
+from tandem.sources.tables import read_text_files
 
 
 def write_text(path, name, text):
@@ -63,3 +64,20 @@ def test_encounter_views_answer_sql(spark):
     assert spark.sql("SELECT count(*) FROM encounters").first()[0] == 4
     got = spark.sql("SELECT car_id1, car_id2, repeat_num FROM pair_counts WHERE repeat_num > :n", args={"n": 1})
     assert sorted(tuple(r) for r in got.collect()) == [(1, 2, 2), (2, 1, 2)]
+
+
+def test_large_files_are_read_in_blocks_with_exact_line_numbers(spark, tmp_path):
+    # lines of uneven length, some empty, made up for the test
+    texts = {name: [f"{name}{i}" * (i % 7) for i in range(1, n)] for name, n in (("a", 3000), ("b", 40), ("c", 1))}
+    for name, lines in texts.items():
+        write_text(tmp_path / "in", name, "".join(f"{line}\r\n" for line in lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(str(tmp_path / "in")).rdd.getNumPartitions() > 5
+        got = read_text_files(spark, str(tmp_path / "in")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r["source_file"][-1], r["line_no"], r["line"]) for r in got) == [
+        (name, i, f"{line}\r") for name, lines in texts.items() for i, line in enumerate(lines, 1)
+    ]
