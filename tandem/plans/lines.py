@@ -10,12 +10,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tandem.functions.time import utc_day
-from tandem.session import output_dir, table_path
+from tandem.session import output_dir, stored_table, table_path
 from tandem.sources import lines as ln
 from tandem.sources.tables import LINE_SCHEMA, distinct_deliveries, read_lines, read_text_files
+from tandem.streaming.common import on_days, read_or_empty, touched_days
 
 log = logging.getLogger(__name__)
 
@@ -93,12 +93,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ln.token_counts(read_lines(spark, data_dir))
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
+#: From this time on, in epoch seconds, Spark has no date.
+DATELESS_TS = 86400 << 31
 
 _TABLE_SCHEMA = "car_id bigint, road_id bigint, ts bigint, day date"
 _QUARANTINE_SCHEMA = "source_file string, line_no bigint, line string, reason string"
@@ -109,32 +105,33 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, target: str) -> DataFram
     """Merge export lines into a deduplicated sightings table partitioned by day.
 
     ``target`` holds three tables: ``sightings`` (keyed by ``car_id, road_id, ts``,
-    partitioned by ``day``), ``quarantine`` (invalid lines with file and line number)
+    partitioned by ``day``), ``quarantine`` (lines that are invalid or whose time has no date, with file and line number)
     and ``loaded_files`` (files already merged). Files listed in ``loaded_files`` are
     skipped; new rows and quarantine rows are appended only when their key is not
-    already stored, so a rerun after a stop at any point adds nothing twice. The
+    already stored (only the days that the new rows fall on are read), so a rerun after a stop at any point adds nothing twice. The
     file list is written last.
     """
     table, quarantine, manifest = f"{target}/sightings", f"{target}/quarantine", f"{target}/loaded_files"
-    loaded = _read_or_empty(spark, manifest, _MANIFEST_SCHEMA)
+    loaded = read_or_empty(spark, manifest, _MANIFEST_SCHEMA)
     fresh = distinct_deliveries(lines.join(loaded, "source_file", "left_anti"))
-    classified = ln.classify_sighting_lines(fresh)
+    classified = stored_table(ln.classify_sighting_lines(fresh), "classified_lines")
 
     rows = (
-        classified.where(F.col("car_id").isNotNull())
+        classified.where(F.col("ts") < DATELESS_TS)
         .select("car_id", "road_id", "ts")
         .dropDuplicates(["car_id", "road_id", "ts"])
         .withColumn("day", utc_day("ts"))
     )
-    stored = _read_or_empty(spark, table, _TABLE_SCHEMA)
+    stored = on_days(read_or_empty(spark, table, _TABLE_SCHEMA), touched_days(rows))
     new_rows = rows.join(stored, ["day", "car_id", "road_id", "ts"], "left_anti")
     new_rows.write.mode("append").partitionBy("day").parquet(table)
 
-    bad = classified.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
-    kept_bad = _read_or_empty(spark, quarantine, _QUARANTINE_SCHEMA)
+    reason = F.when(F.col("ts") >= DATELESS_TS, F.lit("time has no date")).otherwise(F.col("reason"))
+    bad = classified.withColumn("reason", reason).where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
+    kept_bad = read_or_empty(spark, quarantine, _QUARANTINE_SCHEMA)
     bad.join(kept_bad, ["source_file", "line_no"], "left_anti").write.mode("append").parquet(quarantine)
 
-    fresh.select("source_file").distinct().write.mode("append").parquet(manifest)
+    classified.select("source_file").distinct().write.mode("append").parquet(manifest)
     return spark.read.schema(_TABLE_SCHEMA).parquet(table)
 
 

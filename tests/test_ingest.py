@@ -45,6 +45,14 @@ def test_all_at_once_equals_file_by_file_and_reruns(spark, tmp_path):
     ]
 
 
+def test_time_without_a_date_is_quarantined(spark, tmp_path):
+    # a time in microseconds, made up for the test
+    lines = spark.createDataFrame([("f", 1, "1,10,1772323200000000"), ("f", 2, "1,10,1772323200")], "source_file string, line_no bigint, line string")
+    assert table_rows(ingest_lines(spark, lines, str(tmp_path / "d"))) == [(1, 10, 1772323200, "2026-03-01")]
+    bad = spark.read.parquet(str(tmp_path / "d" / "quarantine")).collect()
+    assert [(r["line_no"], r["reason"]) for r in bad] == [(1, "time has no date")]
+
+
 def test_restart_after_partial_load(spark, tmp_path):
     names = sorted(FILES)
     target = str(tmp_path / "c")
