@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,8 @@ from tandem.llm import secrets
 from tandem.llm.decontamination import benchmark_matches, contamination, positional_index
 from tandem.llm.fingerprints import compare_edited, spliced
 from tandem.llm.language import identify, learn
-from tandem.llm.likelihood import learn_vocabulary, score, train
+from tandem.llm.likelihood import Network, learn_vocabulary, score, train
+from tandem.llm.words import hash_words
 from llm.conftest import WORDS
 
 
@@ -107,6 +109,26 @@ def test_usual_word_order_is_likelier(spark, no_docs):
     assert score(no_docs, empty, train(no_docs, empty)).collect() == []
 
 
+def test_words_of_one_class_differ_by_their_counts(spark):
+    words = [f"{a}{b}" for a in WORDS[:20] for b in WORDS[:20]]
+    counts = {w: 900 - 2 * k for k, w in enumerate(words[:300])}
+    table = spark.createDataFrame([(k, " ".join([w] * n)) for k, (w, n) in enumerate(counts.items())], "doc_id long, text string")
+    vocabulary = learn_vocabulary(table)
+    hashes = hash_words(words)[0]
+    classes = vocabulary.classes.of(hashes)
+    shared = classes[299]  # the rarest word's class, which has unseen words too
+    asked = [w for w, c in zip(words, classes.tolist(), strict=True) if c == shared]
+    assert any(w not in counts for w in asked) and sum(w in counts for w in asked) > 2
+    docs = spark.createDataFrame([(k, w) for k, w in enumerate([*asked, *asked])], "doc_id long, text string")
+    found = {r.doc_id: r.log_likelihood for r in score(docs, vocabulary, Network(vocabulary.classes.shares).weights).collect()}
+    for k, word in enumerate([*asked, *asked]):
+        expected = np.log((counts.get(word, 0) + 0.5) / (counts[words[299]] + 0.5))
+        assert found[k] - found[asked.index(words[299])] == pytest.approx(expected)
+    own = np.array([counts[w] for w in asked if w in counts] + [0])
+    same = np.full(len(own), hashes[299])
+    assert np.exp(vocabulary.classes.log_within(same, own)).sum() == pytest.approx(1)
+
+
 @pytest.mark.parametrize("text", ["", "a"])
 def test_splicing_short_texts(text):
     assert spliced(text, "xyz") == text
