@@ -4,6 +4,11 @@ A fingerprint holds one byte for each of 128 universal hash permutations over th
 distinct five-word shingles of a text. The share of equal bytes, corrected for equality
 by chance, estimates how much of two texts is the same.
 
+Near copies are found wherever they stand in the table: the signatures behind the
+fingerprints are joined by bands, and candidates count as near copies only if the exact
+Jaccard similarity of their shingle sets reaches the threshold. Each document gets the
+class of near copies to which it belongs, so the result never grows with their pairs.
+
 Each document is followed by the next one in the order of ``doc_id``. To give every
 document its successor, the table is dealt once into blocks of neighbouring ids, and
 the first document of each block is copied to the block before.
@@ -19,8 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.llm.minhash import signatures
-from tandem.llm.tables import in_blocks, read_table
+from tandem.llm.minhash import band_keys, signatures
+from tandem.llm.near_duplicates import BANDS, linked_sets, set_digest
+from tandem.llm.tables import in_blocks, read_table, stored
 from tandem.llm.words import shingle_sets
 
 PERMUTATIONS = 128
@@ -29,9 +35,9 @@ BLOCK_CHARS = 16_000_000
 _NO_ID = -(1 << 63)
 
 
-def fingerprints(texts: list[str]) -> np.ndarray:
-    """A row of :data:`PERMUTATIONS` bytes per text."""
-    return signatures(list(shingle_sets(texts)), PERMUTATIONS).view(np.uint8)[:, ::4]
+def fingerprints(signature_rows: np.ndarray) -> np.ndarray:
+    """A row of :data:`PERMUTATIONS` bytes per signature."""
+    return signature_rows.view(np.uint8)[:, ::4]
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -88,36 +94,47 @@ def _compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = np.flatnonzero((frame["borrowed"].to_numpy()[:-1] == 0) & (block[:-1] == block[1:]))
         if not len(own):
             continue
-        prints = fingerprints(texts)
+        sets = list(shingle_sets(texts))
+        rows = signatures(sets, PERMUTATIONS)
+        prints = fingerprints(rows)
         edited = [spliced(texts[i], texts[i + 1]) for i in own.tolist()]
-        edited_prints = fingerprints(edited)
+        edited_prints = fingerprints(signatures(list(shingle_sets(edited)), PERMUTATIONS))
         yield pd.DataFrame({
             "doc_id": frame["doc_id"].iloc[own].to_numpy(),
             "n_chars": [len(texts[i]) for i in own.tolist()],
             "edited_sha256": [hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in edited],
-            "fingerprint": [p.tobytes().hex() for p in prints[own]],
-            "edited_fingerprint": [p.tobytes().hex() for p in edited_prints],
+            "fingerprint": [p.tobytes() for p in prints[own]],
+            "edited_fingerprint": [p.tobytes() for p in edited_prints],
             "near_edited": likeness(prints[own], edited_prints),
             "near_next": likeness(prints[own], prints[own + 1]),
+            "digest": [set_digest(sets[i]) for i in own.tolist()],
+            "bands": list(band_keys(rows[own], BANDS)),
         })
 
 
 def compare_edited(docs: DataFrame) -> DataFrame:
-    """Fingerprint ``docs(doc_id, text)`` and an edited version of each; other columns are ignored.
+    """Fingerprint ``docs(doc_id, text)`` and an edited version of each, and class near copies; other columns are ignored.
 
     The edited text ends in the beginning of the next document instead of the document's
     own second half. Returns ``doc_id``, ``n_chars``, ``edited_sha256``, both fingerprints
     as hexadecimal text, and the likeness of the document's fingerprint to that of its
-    edited text and to that of the next document. One row per input row; a null text
-    counts as empty, and texts without words are alike.
+    edited text and to that of the next document. ``class_id`` is the smallest ``doc_id``
+    among the document's near copies and their near copies. One row per input row; a null
+    text counts as empty. Texts without words have like fingerprints, but each is a class
+    of its own.
     """
     schema = (
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double"
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
+        "near_edited double, near_next double, digest binary, bands array<long>"
+    )
+    compared = stored(with_next(docs).mapInPandas(_compared, schema))
+    return compared.join(linked_sets(docs.select("doc_id", "text"), compared), "digest", "left").select(
+        "doc_id", "n_chars", "edited_sha256",
+        *(F.lower(F.hex(c)).alias(c) for c in ("fingerprint", "edited_fingerprint")),
+        "near_edited", "near_next", F.coalesce("component", "doc_id").alias("class_id"),
     )
-    return with_next(docs).mapInPandas(_compared, schema)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of the ``documents`` table and of edited versions of its texts."""
+    """Fingerprints and near copies of the ``documents`` table, and fingerprints of edited versions of its texts."""
     return compare_edited(read_table(spark, data_dir, "documents"))

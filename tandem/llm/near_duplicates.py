@@ -72,7 +72,7 @@ def _sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({
             "doc_id": frame["doc_id"],
             "n_shingles": [len(s) for s in sets],
-            "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
+            "digest": [set_digest(s) for s in sets],
             "bands": list(keys),
         })
 
@@ -134,18 +134,19 @@ def _links(frames: Iterator[pd.DataFrame], threshold_percent: int, miss: float)
     yield pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
 
-def near_duplicate_groups(
-    docs: DataFrame, *, threshold_percent: int = THRESHOLD_PERCENT, miss: float = MISS, block_members: int = BLOCK_MEMBERS
+def set_digest(shingles: np.ndarray) -> bytes | None:
+    """Names a shingle set; an empty one has no name."""
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
+
+
+def linked_sets(
+    docs: DataFrame, sketches: DataFrame, *,
+    threshold_percent: int = THRESHOLD_PERCENT, miss: float = MISS, block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
-    """Group the near-duplicates among ``docs(doc_id, text)``; other columns are ignored.
+    """Join stored ``sketches(doc_id, digest, bands)`` of ``docs(doc_id, text)`` by band and verify the candidates.
 
-    Returns one row per input row: ``doc_id``, ``n_shingles`` (size of its set),
-    ``component_id`` (smallest ``doc_id`` of its group) and ``kept`` (true for that
-    document). A text without words, or a null one, is a group of its own. Repeated
-    rows are near-duplicates of each other under one id, so each of them is kept.
+    Returns ``digest`` and ``component``, the smallest ``doc_id`` of its group, for each distinct shingle set.
     """
-    docs = docs.select("doc_id", "text")
-    sketches = stored(docs.mapInPandas(_sketch, "doc_id long, n_shingles long, digest binary, bands array<long>"))
     classes = sketches.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(
         F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("rep")
     )
@@ -173,11 +174,26 @@ def near_duplicate_groups(
         .mapInPandas(lambda frames: _links(frames, threshold_percent, miss), "src long, dst long")
     )
     groups = connected_components(links)
-    labels = stored(
+    return stored(
         classes.select("digest", "rep")
         .join(groups.withColumnRenamed("node", "rep"), "rep", "left")
         .select("digest", F.coalesce("component", "rep").alias("component"))
     )
+
+
+def near_duplicate_groups(
+    docs: DataFrame, *, threshold_percent: int = THRESHOLD_PERCENT, miss: float = MISS, block_members: int = BLOCK_MEMBERS
+) -> DataFrame:
+    """Group the near-duplicates among ``docs(doc_id, text)``; other columns are ignored.
+
+    Returns one row per input row: ``doc_id``, ``n_shingles`` (size of its set),
+    ``component_id`` (smallest ``doc_id`` of its group) and ``kept`` (true for that
+    document). A text without words, or a null one, is a group of its own. Repeated
+    rows are near-duplicates of each other under one id, so each of them is kept.
+    """
+    docs = docs.select("doc_id", "text")
+    sketches = stored(docs.mapInPandas(_sketch, "doc_id long, n_shingles long, digest binary, bands array<long>"))
+    labels = linked_sets(docs, sketches, threshold_percent=threshold_percent, miss=miss, block_members=block_members)
     component = F.coalesce("component", "doc_id")
     return sketches.join(labels, "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from tandem.llm.fingerprints import compare_edited
 from tandem.llm.near_duplicates import near_duplicate_groups
 from tandem.llm.repeated_passages import remove_repeated
 
@@ -28,6 +29,7 @@ def test_groups_equal_those_of_all_pairs(docs, corpus, block_members):
         i: (len(sets[i]), group[i], group[i] == i) for i in sets
     }
     assert len(set(group.values())) < len(group) - 5  # the corpus has groups to find
+    assert {r.doc_id: r.class_id for r in compare_edited(docs).collect()} == group
 
 
 @pytest.mark.parametrize("most_stretches", [1500, 3])
