@@ -17,8 +17,14 @@ from tandem.session import output_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without a letter."""
-    found = language.identify(docs, language.learn(docs))
+    """Drop documents whose language can't be told: null texts and texts without a letter.
+
+    Without labelled documents no language can be learned; all texts with a letter stay then too.
+    """
+    model = language.learn(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return docs.join(found.where(F.col("lang_pred") != language.UNDETERMINED).select("doc_id"), "doc_id", "left_semi")
 
 
