@@ -15,6 +15,10 @@ from tandem.llm import decontamination, language, near_duplicates, packing, secr
 from tandem.llm.tables import read_table
 from tandem.session import output_dir
 
+#: A benchmark item shorter than a window counts only where such items make up this share of a document's words.
+SHORT_ITEMS_SHARE = 0.5
+_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: null texts and texts without a letter.
@@ -35,9 +39,17 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = decontamination.contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where("NOT contaminated").select("doc_id"), "doc_id", "left_semi")
+    """Drop documents that hold a full window of the benchmark, or consist of shorter items by half or more."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    words = F.regexp_count("text", F.lit(_WORD))
+    found = decontamination.contamination(docs, benchmark.where(words >= decontamination.WINDOW_WORDS))
+    kept = docs.join(found.where("NOT contaminated").select("doc_id"), "doc_id", "left_semi")
+    short = benchmark.where((words > 0) & (words < decontamination.WINDOW_WORDS))
+    if short.isEmpty():
+        return kept
+    found = decontamination.contamination(docs, short)
+    mostly = F.col("contaminated") & (F.col("n_hit") >= SHORT_ITEMS_SHARE * F.col("n_words"))
+    return kept.join(found.where(~mostly).select("doc_id"), "doc_id", "left_semi")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -9,3 +9,15 @@ def test_unlabelled_documents_with_a_letter_stay(spark):
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 4, 6}
+
+
+def test_short_benchmark_items_drop_only_documents_made_of_them(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    items = [(1, "common words"), (2, passage), (3, "été, là"), (4, None), (5, "...")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = {
+        1: "a clean text may use common words as well", 2: "Common words!", 3: f"here {passage} again " + "and more " * 20,
+        4: "one two three four five six seven eight nine", 5: "été là", 6: None, 7: "...",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.unseen_by_benchmarks(spark, docs, str(tmp_path)).collect()} == {1, 4, 6, 7}
