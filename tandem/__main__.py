@@ -1,13 +1,14 @@
 """Run a job from the command line.
 
-    python -m tandem JOB DATA_DIR [--more-than N] [--text FOLDER] [--out FOLDER] [--master URL]
+    python -m tandem JOB DATA_DIR [--more-than N] [--text FOLDER] [--out FOLDER] [--set NAME=VALUE] [--master URL]
 
 ``JOB`` is a job name from ``tandem.plans`` (for example ``companion_pairs`` or
 ``convoys_from_pair_files``). ``DATA_DIR`` holds the Parquet tables, or the text
 exports for ``convoys_from_exports``. Jobs that read lines take those of the text files
 in ``--text`` instead of their table. Jobs that write files put them in ``--out``
 (default: a new folder under the session's checkpoint folder). ``--more-than`` must be
-a whole number.
+a whole number. ``--set`` gives any other parameter of the job, for example
+``--set min_support=0.05`` or ``--set drop_last_session=true``, and can be repeated.
 """
 
 from __future__ import annotations
@@ -32,6 +33,21 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def setting(job, text: str) -> tuple[str, object]:
+    """``NAME=VALUE`` as a parameter of ``job``, read as whole or decimal number, true, false or text."""
+    name, _, value = text.partition("=")
+    if name not in list(inspect.signature(job).parameters)[2:]:
+        raise SystemExit(f"{job.__name__} has no parameter {name!r}")
+    if value in ("true", "false"):
+        return name, value == "true"
+    for kind in (int, float):
+        try:
+            return name, kind(value)
+        except ValueError:
+            continue
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tandem", description=__doc__.split("\n\n")[0])
     parser.add_argument("job")
@@ -39,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--more-than", dest="more_than")
     parser.add_argument("--text")
     parser.add_argument("--out")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="settings")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     job = find_job(args.job)
@@ -59,6 +76,7 @@ def main(argv: list[str] | None = None) -> int:
         if "out" not in params:
             raise SystemExit(f"{args.job} writes no files")
         kwargs["out"] = args.out
+    kwargs |= dict(setting(job, text) for text in args.settings)
 
     from tandem.session import build_session
 

@@ -110,6 +110,21 @@ def unordered_pair_counts(sightings: DataFrame, window_s: int = DEFAULT_WINDOW_S
     return counts
 
 
+def counts_before_and_after(flagged: DataFrame, window_s: int = DEFAULT_WINDOW_S, more_than: int = 20) -> DataFrame:
+    """Counts of frequent unordered pairs over all rows, and over those with ``kept`` alone (``kept_num``), in one join.
+
+    Rows that are equal in car, road and time have the same flag.
+    """
+    weighted = flagged.groupBy("road_id", "ts", "car_id").agg(
+        F.struct(F.count(F.lit(1)).alias("n"), F.bool_or("kept").alias("kept")).alias("w")
+    )
+    n = F.col("w_a.n") * F.col("w_b.n")
+    counts = unordered_row_pairs(weighted, window_s).groupBy(
+        F.least("car_a", "car_b").alias("car_id1"), F.greatest("car_a", "car_b").alias("car_id2")
+    ).agg(F.sum(n).alias("repeat_num"), F.sum(F.when(F.col("w_a.kept") & F.col("w_b.kept"), n).otherwise(0)).alias("kept_num"))
+    return counts.where(F.col("repeat_num") > check_threshold(more_than))
+
+
 def mirror(counts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Emit each unordered pair in both directions (one pass, no self-union)."""
     k = [F.col(c) for c in keys]

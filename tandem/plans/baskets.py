@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tandem.functions.text import itemset_line, support_line
 from tandem.operators import mining
 from tandem.operators import sessions as ss
+from tandem.operators.closed_sets import closed_itemsets
 from tandem.session import output_dir
 from tandem.sources.lines import parse_sighting_lines_stripped
 from tandem.sources.sinks import write_lines
@@ -84,6 +85,11 @@ found AS (SELECT items, count(*) AS freq FROM sets GROUP BY items HAVING count(*
 
 COMPANION_SETS_SQL = _ITEMSETS + "SELECT items, freq FROM found"
 
+CLOSED_COMPANION_SETS_SQL = _ITEMSETS + """
+SELECT items, freq FROM found s WHERE NOT EXISTS (
+  SELECT 1 FROM found t WHERE t.freq = s.freq AND len(t.items) > len(s.items) AND list_has_all(t.items, s.items))
+"""
+
 ITEMSET_LINES_SQL = _ITEMSETS + """
 SELECT '[[' || array_to_string(items, ', ') || ']],' || freq AS line FROM found
 """
@@ -191,24 +197,49 @@ def support_lines(
     return stored
 
 
-def _mine(spark: SparkSession, baskets_df: DataFrame, name: str, out: str | None = None) -> DataFrame:
-    out = output_dir(spark, name, out)
-    baskets_df.select("cars").write.mode("overwrite").parquet(f"{out}/baskets")
-    stored_baskets = spark.read.parquet(f"{out}/baskets")
-    sets = mining.frequent_itemsets(stored_baskets, min_support=MIN_SUPPORT)
+def _save_sets(spark: SparkSession, sets: DataFrame, out: str) -> DataFrame:
+    """Store sets, write their ``[[a, b]],freq`` lines from the stored copy, return the copy."""
     sets.write.mode("overwrite").parquet(f"{out}/itemsets")
     stored = spark.read.parquet(f"{out}/itemsets")
     write_lines(stored.select(itemset_line("items", "freq").alias("line")), "line", f"{out}/itemset-lines")
     return stored
 
 
-def companion_sets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Sets of cars found together in at least 1% of baskets; writes ``[[a, b]],freq`` lines.
+def _mine(
+    spark: SparkSession, baskets_df: DataFrame, name: str, out: str | None = None,
+    min_support: float = MIN_SUPPORT, partitions: int | None = None,
+) -> DataFrame:
+    out = output_dir(spark, name, out)
+    baskets_df.select("cars").write.mode("overwrite").parquet(f"{out}/baskets")
+    stored_baskets = spark.read.parquet(f"{out}/baskets")
+    return _save_sets(spark, mining.frequent_itemsets(stored_baskets, min_support=min_support, num_partitions=partitions), out)
+
+
+def companion_sets(
+    spark: SparkSession, data_dir: str, out: str | None = None,
+    min_support: float = MIN_SUPPORT, partitions: int | None = None, drop_last_session: bool = False,
+) -> DataFrame:
+    """Sets of cars found together in at least ``min_support`` of baskets; writes ``[[a, b]],freq`` lines.
+
+    Baskets are stored first (a written table cuts the lineage), then FP-Growth mines them
+    in ``partitions`` parts. ``drop_last_session`` leaves out each road's last session, as the
+    original job did. Cars that always travel together in large groups have very many sets:
+    :func:`closed_companion_sets` lists each group once.
+    """
+    found = ss.baskets(_rows(spark, data_dir), GAP_S, drop_last_session=drop_last_session)
+    return _mine(spark, found, "companion_sets", out, min_support, partitions)
+
+
+def closed_companion_sets(
+    spark: SparkSession, data_dir: str, out: str | None = None, min_support: float = MIN_SUPPORT
+) -> DataFrame:
+    """Sets of cars in at least ``min_support`` of baskets that no larger set matches; writes ``[[a, b]],freq`` lines.
 
-    Baskets are stored first (a written table cuts the lineage), then FP-Growth
-    mines them.
+    Their subsets are the sets of :func:`companion_sets`, but a group of cars is one row, not
+    one for every selection from it.
     """
-    return _mine(spark, _baskets(spark, data_dir), "companion_sets", out)
+    sets = closed_itemsets(_members(spark, data_dir), ["road_id", "session_start"], min_support=min_support)
+    return _save_sets(spark, sets, output_dir(spark, "closed_companion_sets", out))
 
 
 def itemset_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

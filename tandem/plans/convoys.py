@@ -18,6 +18,7 @@ from tandem.operators import components as cc
 from tandem.operators import encounters as enc
 from tandem.operators.prune import prune
 from tandem.operators.routes import shared_stops
+from tandem.operators.spanning import spanning_links
 from tandem.plans.daily import PRUNED_ROWS_CTE
 from tandem.session import output_dir
 from tandem.sources.files import read_pair_text, read_sightings_csv
@@ -149,21 +150,42 @@ def _level_labels(spark: SparkSession, pairs: DataFrame) -> DataFrame:
 
 
 def _convoys_from_pairs(
-    spark: SparkSession, pairs: DataFrame, name: str, mode: str = "overwrite", out: str | None = None
+    spark: SparkSession, pairs: DataFrame, name: str, mode: str = "overwrite", out: str | None = None,
+    drop_last_level: bool = False,
 ) -> DataFrame:
     """Solve all levels, store the convoys and write ``[car,...]n`` lines sorted by count."""
     out = output_dir(spark, name, out)
     stored_pairs = _stored(spark, pairs, f"{out}/pairs")
-    convoys = cc.convoys(stored_pairs, by_level=True)
+    convoys = cc.convoys(stored_pairs, by_level=True, drop_last_level=drop_last_level)
     stored = _stored(spark, convoys, f"{out}/convoys")
     lines = stored.select(convoy_line("cars", "repeat_num").alias("line"), "repeat_num", "convoy_id")
     write_lines(lines, "line", f"{out}/tuples", order_by=[F.desc("repeat_num"), F.asc("convoy_id")], mode=mode)
     return stored.select("repeat_num", "convoy_id", "cars")
 
 
-def convoys(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Convoys of frequent companion pairs, one set of groups per count level; writes convoy lines."""
-    return _convoys_from_pairs(spark, _companion_pairs(spark, data_dir), "convoys", out=out)
+def convoys(
+    spark: SparkSession, data_dir: str, more_than: int | str = MORE_THAN, out: str | None = None, drop_last_level: bool = False
+) -> DataFrame:
+    """Convoys of pairs with more than ``more_than`` encounters, one set of groups per count level; writes convoy lines.
+
+    ``drop_last_level`` leaves out the lowest level, as the original merge did.
+    """
+    pairs = enc.pair_counts(read_sightings(spark, data_dir), WINDOW_S, more_than)
+    return _convoys_from_pairs(spark, pairs, "convoys", out=out, drop_last_level=drop_last_level)
+
+
+def convoy_links(
+    spark: SparkSession, data_dir: str, table: str = "pair_lines", out: str | None = None, text_path: str | None = None
+) -> DataFrame:
+    """The few pairs of written pair files that hold the convoys above any meeting count.
+
+    Stores them as the table ``links`` in ``out``; :func:`tandem.operators.spanning.convoys_above`
+    lists the convoys above a chosen count from that table alone. Lines that do not parse are
+    reported. ``text_path`` names the folder of pair files; without it ``table`` is read.
+    """
+    out = output_dir(spark, "convoy_links", out)
+    pairs = read_pair_files(spark, data_dir, table, f"{out}/lines", text_path)
+    return _stored(spark, spanning_links(pairs), f"{out}/links")
 
 
 def convoys_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,14 +271,14 @@ def convoys_from_exports(
     return _convoys_from_pairs(spark, written, "convoys_from_exports", mode, f"{out}/merge")
 
 
-def pruned_convoys(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The full report flow: prune, count pairs above 20, merge equal counts into convoys.
+def pruned_convoys(spark: SparkSession, data_dir: str, more_than: int | str = MORE_THAN, out: str | None = None) -> DataFrame:
+    """The full report flow: prune, count pairs above ``more_than``, merge equal counts into convoys.
 
     Writes the pruned sightings by day, the pair file and the convoy lines.
     """
     out = output_dir(spark, "pruned_convoys", out)
     pruned = write_partitioned(prune(read_sightings(spark, data_dir)), f"{out}/pruned", replace_all=True)
     pruned = pruned.select("car_id", "road_id", "ts")
-    pairs = _stored(spark, enc.pair_counts(pruned, WINDOW_S, MORE_THAN), f"{out}/pairs")
+    pairs = _stored(spark, enc.pair_counts(pruned, WINDOW_S, more_than), f"{out}/pairs")
     write_pair_file(pairs, f"{out}/result-all")
     return _convoys_from_pairs(spark, pairs, "pruned_convoys", out=f"{out}/merge")

@@ -13,6 +13,7 @@ from tandem.functions.text import normalize_text
 from tandem.functions.time import SECONDS_PER_DAY, day_start, utc_day
 from tandem.operators import moves
 from tandem.operators import prune as pr
+from tandem.operators.distinct import cars_by_period, daily_sketches
 from tandem.operators.ordering import day_ordered
 from tandem.operators.sessions import headways, plate_rows
 from tandem.session import output_dir
@@ -321,3 +322,17 @@ def approx_arrival_delay(spark: SparkSession, data_dir: str, accuracy: int = 100
         "day", "n", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p99_s")
     )
 
+
+
+def distinct_cars_by_period(
+    spark: SparkSession, data_dir: str, out: str | None = None, since_day: str | None = None
+) -> DataFrame:
+    """Different cars in every span of days, estimated from one stored summary per day.
+
+    The summaries lie in ``out``, partitioned by day. With ``since_day`` (``YYYY-MM-DD``) only
+    sightings from that day on are read and summarised; earlier summaries stay as they are.
+    """
+    rows = read_sightings(spark, data_dir)
+    if since_day:
+        rows = rows.where(F.col("ts") >= day_start(since_day))
+    return cars_by_period(write_partitioned(daily_sketches(rows), f"{output_dir(spark, 'daily_cars', out)}/summaries"))

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from tandem.functions.text import pair_line
 from tandem.functions.time import floor_div
 from tandem.operators import encounters as enc
-from tandem.operators.prune import prune
+from tandem.operators.prune import flagged, prune
 from tandem.plans.daily import PRUNED_ROWS_CTE
 from tandem.plans.lines import LINE_FIELDS_CTE
 from tandem.session import output_dir
-from tandem.sources.lines import parse_sighting_lines, quarantine_sighting_lines
+from tandem.sources.lines import parse_sighting_lines, parse_sighting_lines_trimmed, quarantine_sighting_lines
 from tandem.sources.sinks import CRLF, write_pair_file, write_partitioned
 from tandem.sources.tables import (
     distinct_deliveries,
@@ -174,14 +174,12 @@ def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sightings(spark, data_dir)
 
 
-def _save_pairs(
-    spark: SparkSession, pairs: DataFrame, name: str, out: str | None = None, single_file: bool = False
-) -> DataFrame:
+def _save_pairs(spark: SparkSession, pairs: DataFrame, name: str, out: str | None = None) -> DataFrame:
     """Store pair counts, write the CRLF pair file from the stored copy, return the copy."""
     out = output_dir(spark, name, out)
     pairs.write.mode("overwrite").parquet(f"{out}/pairs")
     stored = spark.read.parquet(f"{out}/pairs")
-    write_pair_file(stored, f"{out}/result-all", single_file=single_file)
+    write_pair_file(stored, f"{out}/result-all")
     log.info("%s: pair file written to %s/result-all", name, out)
     return stored
 
@@ -220,10 +218,13 @@ def companion_pairs(
 
 def companion_pairs_from_files(
     spark: SparkSession, data_dir: str, more_than: int | str = MORE_THAN, lines_table: str = "sighting_lines",
-    out: str | None = None, text_path: str | None = None,
+    out: str | None = None, text_path: str | None = None, drop_last_character: bool = False,
 ) -> DataFrame:
     """The pair job end to end from raw export lines, of text files if ``text_path`` names some.
 
+    ``drop_last_character`` is for exports that end each time with one more character, such
+    as ``;``: it is removed before the time is read.
+
     Lines delivered twice (same file and line number) count once; invalid lines are
     quarantined with their file and line number; valid ones are counted like
     :func:`companion_pairs` and the pair file is written.
@@ -231,8 +232,13 @@ def companion_pairs_from_files(
     more_than = enc.check_threshold(more_than)
     lines = distinct_deliveries(read_lines(spark, data_dir, lines_table, text_path))
     out = output_dir(spark, "companion_pairs_from_files", out)
-    quarantine_sighting_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
-    rows = parse_sighting_lines(lines).select("car_id", "road_id", "ts")
+    parsed = (parse_sighting_lines_trimmed if drop_last_character else parse_sighting_lines)(lines)
+    if drop_last_character:
+        bad = lines.join(parsed.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
+    else:
+        bad = quarantine_sighting_lines(lines)
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    rows = parsed.select("car_id", "road_id", "ts")
     pairs = enc.pair_counts(rows, WINDOW_S, more_than)
     pairs.write.mode("overwrite").parquet(f"{out}/pairs")
     stored = spark.read.parquet(f"{out}/pairs")
@@ -297,13 +303,9 @@ def steady_companions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pruning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frequent pair's encounters before and after pruning, and whether it stays frequent."""
-    rows = _sightings(spark, data_dir)
-    before = enc.unordered_pair_counts(rows, WINDOW_S, MORE_THAN)
-    after = enc.unordered_pair_counts(prune(rows).select("car_id", "road_id", "ts"), WINDOW_S)
-    left = F.coalesce("pruned_repeat_num", F.lit(0).cast("long"))
-    both = before.join(after.withColumnRenamed("repeat_num", "pruned_repeat_num"), ["car_id1", "car_id2"], "left")
-    return enc.mirror(both.withColumn("pruned_repeat_num", left), keys=("pruned_repeat_num",)).select(
-        "car_id1", "car_id2", "repeat_num", "pruned_repeat_num", (F.col("pruned_repeat_num") > MORE_THAN).alias("kept")
+    counts = enc.counts_before_and_after(flagged(_sightings(spark, data_dir)), WINDOW_S, MORE_THAN)
+    return enc.mirror(counts, keys=("kept_num",)).select(
+        "car_id1", "car_id2", "repeat_num", F.col("kept_num").alias("pruned_repeat_num"), (F.col("kept_num") > MORE_THAN).alias("kept")
     )
 
 
@@ -314,11 +316,13 @@ def sightings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     unioned and folded into one row rather than cross-joined.
     """
     log_df = read_table(spark, data_dir, "sightings").select("car_id", "road_id", "ts")
-    profile = log_df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    # counting several kinds of values copies every row; rows of one car, road and day are one by then
+    visits = log_df.groupBy("car_id", "road_id", floor_div("ts", 86400).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    profile = visits.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
         F.countDistinct("car_id").alias("n_cars"),
         F.countDistinct("road_id").alias("n_roads"),
-        F.countDistinct(floor_div("ts", 86400)).alias("n_days"),
+        F.countDistinct("day").alias("n_days"),
     ).withColumn("max_repeat_num", F.lit(None).cast("long"))
     top = enc.unordered_pair_counts(log_df.where(F.col("car_id").isNotNull()), WINDOW_S).agg(
         F.max("repeat_num").alias("max_repeat_num")
@@ -332,22 +336,25 @@ def sightings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_count_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The frequent pairs as pair-file lines ``[car1,car2,n]`` with ``repeat_num``.
 
-    Also writes them as one CRLF text file sorted by count, replacing earlier output.
+    Also writes them as CRLF text sorted by count; the part files in name order hold the
+    lines in order.
     """
     pairs = enc.pair_counts(_sightings(spark, data_dir), WINDOW_S, MORE_THAN)
-    stored = _save_pairs(spark, pairs, "pair_count_lines", out, single_file=True)
+    stored = _save_pairs(spark, pairs, "pair_count_lines", out)
     return stored.select(pair_line("car_id1", "car_id2", "repeat_num").alias("line"), "repeat_num")
 
 
-def pruned_companion_pairs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Prune each day's 6 busiest roads and rare cars, then count pairs above 20.
+def pruned_companion_pairs(
+    spark: SparkSession, data_dir: str, more_than: int | str = MORE_THAN, out: str | None = None
+) -> DataFrame:
+    """Prune each day's 6 busiest roads and rare cars, then count pairs above ``more_than``.
 
     Writes the pruned sightings partitioned by day and the pair file.
     """
     out = output_dir(spark, "pruned_companion_pairs", out)
     pruned = write_partitioned(prune(_sightings(spark, data_dir)), f"{out}/pruned", replace_all=True)
     pruned = pruned.select("car_id", "road_id", "ts")
-    pairs = enc.pair_counts(pruned, WINDOW_S, MORE_THAN)
+    pairs = enc.pair_counts(pruned, WINDOW_S, more_than)
     return _save_pairs(spark, pairs, "pruned_companion_pairs", f"{out}/pair-file")
 
 

@@ -52,17 +52,15 @@ def write_lines(
     out.select(F.col(line_col).alias("value")).write.mode(mode).option("lineSep", line_sep).text(path)
 
 
-def write_pair_file(pairs: DataFrame, path: str, *, mode: str = "overwrite", single_file: bool = False) -> None:
+def write_pair_file(pairs: DataFrame, path: str, *, mode: str = "overwrite") -> None:
     """Write pair counts as ``[car1,car2,n]`` lines with CRLF endings, sorted by n descending.
 
     The lines are sorted in parallel, and the part files in name order hold them in
-    order. With ``single_file`` one task sorts and writes all of them, for readers that
-    take a single file.
+    order.
     """
     lines = pairs.select(
         pair_line("car_id1", "car_id2", "repeat_num").alias("value"),
         F.col("repeat_num"), F.col("car_id1"), F.col("car_id2"),
     )
-    order = [F.desc("repeat_num"), F.col("car_id1"), F.col("car_id2")]
-    ordered = lines.repartition(1).sortWithinPartitions(*order) if single_file else lines.orderBy(*order)
+    ordered = lines.orderBy(F.desc("repeat_num"), "car_id1", "car_id2")
     ordered.select("value").write.mode(mode).option("lineSep", CRLF).text(path)

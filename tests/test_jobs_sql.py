@@ -29,6 +29,7 @@ CASES = [
     (convoys.convoys_from_pair_files, convoys.CONVOYS_FROM_PAIR_FILES_SQL),
     (baskets.frequent_cars_from_files, baskets.FREQUENT_CARS_FROM_FILES_SQL),
     (baskets.companion_sets, baskets.COMPANION_SETS_SQL),
+    (baskets.closed_companion_sets, baskets.CLOSED_COMPANION_SETS_SQL),
     (baskets.itemset_lines, baskets.ITEMSET_LINES_SQL),
     (daily.write_sightings_by_day, daily.WRITE_SIGHTINGS_BY_DAY_SQL),
     (daily.day_ordered_sightings, daily.DAY_ORDERED_SIGHTINGS_SQL),
