@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 
 from tandem.llm.packing import Encoder
 from tandem.llm.pieces import byte_characters
-from tandem.llm.tables import BLOCK_CHARS, BLOCK_ROWS, read_table, stored
+from tandem.llm.tables import BLOCK_ROWS, read_table, stored
 from tandem.session import stored_table
 
 #: Pairs whose counts are sent to every task, at most.
 COMMON = 1 << 20
+#: Bytes of text aligned at a time; every token takes part in about a dozen arrays.
+BLOCK_CHARS = 500_000
 #: Links of a group up to which they are written out one by one.
 SMALL = 64
 #: An id pair is one number: the first id, and the second in this many bits.
