@@ -26,6 +26,39 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), half)))
 
 
+def _steps(rows: DataFrame) -> DataFrame:
+    """``car_id, prev, here`` for each of ``rows(car_id, block, here)`` that follows another of its car, by ``here``."""
+    last = rows.groupBy("car_id", "block").agg(F.max("here").alias("last"))
+    carried = last.select(
+        "car_id", "block", F.lag("last").over(Window.partitionBy("car_id").orderBy("block")).alias("carried")
+    )
+    before = F.lag("here").over(Window.partitionBy("car_id", "block").orderBy("here"))
+    return (
+        rows.withColumn("before", before).join(carried, ["car_id", "block"])
+        .select("car_id", F.coalesce("before", "carried").alias("prev"), "here").where(F.col("prev").isNotNull())
+    )
+
+
+def travel_times(sightings: DataFrame, longest_s: int = DEFAULT_TRIP_GAP_S) -> DataFrame:
+    """Times from one intersection to the next: ``from_road_id, to_road_id, hour, n_moves, median_s``.
+
+    A move is two consecutive sightings of a car at different intersections, less than
+    ``longest_s`` apart. It counts in the UTC hour of day in which it starts. The median is
+    exact: durations are counted before they are ordered.
+    """
+    rows = sightings.where(F.col("car_id").isNotNull()).select("car_id", "road_id", "ts").distinct()
+    rows = rows.select("car_id", floor_div("ts", SECONDS_PER_DAY).alias("block"), F.struct("ts", "road_id").alias("here"))
+    taken = F.col("here.ts") - F.col("prev.ts")
+    found = _steps(rows).where((F.col("prev.road_id") != F.col("here.road_id")) & (taken < longest_s))
+    start = F.col("prev.ts")
+    return found.select(
+        F.col("prev.road_id").alias("from_road_id"), F.col("here.road_id").alias("to_road_id"),
+        floor_div(F.pmod(start, F.lit(SECONDS_PER_DAY)), 3600).cast("int").alias("hour"), taken.alias("taken"),
+    ).groupBy("from_road_id", "to_road_id", "hour").agg(
+        F.count(F.lit(1)).alias("n_moves"), F.percentile("taken", F.lit(0.5)).alias("median_s")
+    )
+
+
 def impossible_moves(sightings: DataFrame, roads: DataFrame, max_kmh: float = DEFAULT_MAX_KMH) -> DataFrame:
     """Moves between consecutive sightings of a car that need more than ``max_kmh``.
 
@@ -40,16 +73,8 @@ def impossible_moves(sightings: DataFrame, roads: DataFrame, max_kmh: float = DE
         .join(roads.select("road_id", "lat", "lon"), "road_id")
         .select("car_id", floor_div("ts", SECONDS_PER_DAY).alias("block"), F.struct("ts", "road_id", "lat", "lon").alias("here"))
     )
-    last = rows.groupBy("car_id", "block").agg(F.max("here").alias("last"))
-    carried = last.select(
-        "car_id", "block", F.lag("last").over(Window.partitionBy("car_id").orderBy("block")).alias("carried")
-    )
-    before = F.lag("here").over(Window.partitionBy("car_id", "block").orderBy("here"))
-    moves = rows.withColumn("before", before).join(carried, ["car_id", "block"]).select(
-        "car_id", "here", F.coalesce("before", "carried").alias("prev")
-    )
     here, prev = F.col("here"), F.col("prev")
-    return moves.where(prev.isNotNull()).select(
+    return _steps(rows).select(
         "car_id", prev["road_id"].alias("prev_road_id"), prev["ts"].alias("prev_ts"),
         here["road_id"].alias("road_id"), here["ts"].alias("ts"),
         great_circle_km(prev["lat"], prev["lon"], here["lat"], here["lon"]).alias("distance_km"),

@@ -133,6 +133,16 @@ k AS (
 SELECT car_id, prev_road_id, prev_ts, road_id, ts, distance_km FROM k WHERE distance_km > 200 * (ts - prev_ts) / 3600
 """
 
+TRAVEL_TIMES_SQL = """
+WITH d AS (SELECT DISTINCT car_id, road_id, ts FROM sightings WHERE car_id IS NOT NULL),
+g AS (
+  SELECT road_id, ts, lag(ts) OVER w AS prev_ts, lag(road_id) OVER w AS prev_road
+  FROM d WINDOW w AS (PARTITION BY car_id ORDER BY ts, road_id))
+SELECT prev_road AS from_road_id, road_id AS to_road_id, CAST(floor(prev_ts / 3600) % 24 AS INTEGER) AS hour,
+       count(*) AS n_moves, CAST(median(ts - prev_ts) AS DOUBLE) AS median_s
+FROM g WHERE prev_road <> road_id AND ts - prev_ts < 1800 GROUP BY 1, 2, 3
+"""
+
 TRIP_FLOWS_SQL = """
 WITH d AS (SELECT DISTINCT car_id, road_id, ts FROM sightings WHERE car_id IS NOT NULL),
 g AS (
@@ -272,6 +282,11 @@ def trip_flows(spark: SparkSession, data_dir: str, gap_s: int = moves.DEFAULT_TR
     return moves.trip_flows(read_sightings(spark, data_dir), read_table(spark, data_dir, "roads"), gap_s)
 
 
+def travel_times(spark: SparkSession, data_dir: str, longest_s: int = moves.DEFAULT_TRIP_GAP_S) -> DataFrame:
+    """Median seconds from each intersection to the next per hour of day, to see where and when traffic slows."""
+    return moves.travel_times(read_sightings(spark, data_dir), longest_s)
+
+
 def watchlist_reasons(watchlist: DataFrame) -> DataFrame:
     """Per listed car, its distinct normalized reasons in code-point order."""
     return (

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tandem.functions.text import pair_line
 from tandem.functions.time import floor_div
 from tandem.operators import encounters as enc
+from tandem.operators import routes
 from tandem.operators.prune import flagged, prune
 from tandem.plans.daily import PRUNED_ROWS_CTE
 from tandem.plans.lines import LINE_FIELDS_CTE
@@ -36,6 +37,8 @@ log = logging.getLogger(__name__)
 
 WINDOW_S = 90
 MORE_THAN = 20
+JOURNEY_GAP_S = 1800
+JOURNEY_ROADS = 3
 CHECK_CAR = 900000001
 
 # Sightings with a read plate, and every encounter as an ordered pair of rows.
@@ -48,6 +51,16 @@ enc AS (
 )
 """
 
+SHARED_JOURNEYS_SQL = _ENCOUNTERS_CTE + """,
+m AS (SELECT DISTINCT car_id1, car_id2, greatest(ts1, ts2) AS ts, road_id FROM enc WHERE car_id1 < car_id2),
+g AS (SELECT *, CASE WHEN ts - lag(ts) OVER w < 1800 THEN 0 ELSE 1 END AS starts
+      FROM m WINDOW w AS (PARTITION BY car_id1, car_id2 ORDER BY ts, road_id)),
+j AS (SELECT *, sum(starts) OVER (PARTITION BY car_id1, car_id2 ORDER BY ts, road_id) AS journey FROM g),
+r AS (SELECT car_id1, car_id2, journey, road_id, min(ts) AS first_ts, max(ts) AS last_ts FROM j GROUP BY 1, 2, 3, 4)
+SELECT car_id1, car_id2, min(first_ts) AS start_ts, max(last_ts) AS end_ts, list(road_id ORDER BY first_ts, road_id) AS road_ids
+FROM r GROUP BY car_id1, car_id2, journey HAVING count(*) >= 3
+"""
+
 ENCOUNTERS_SQL = _ENCOUNTERS_CTE + "SELECT car_id1, car_id2 FROM enc"
 
 PAIR_COUNTS_SQL = _ENCOUNTERS_CTE + """
@@ -309,6 +322,16 @@ def pruning_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shared_journeys(
+    spark: SparkSession, data_dir: str, gap_s: int = JOURNEY_GAP_S, min_roads: int = JOURNEY_ROADS
+) -> DataFrame:
+    """Drives in which two cars passed at least ``min_roads`` intersections side by side.
+
+    Tells cars that travel together from those that often meet at one spot.
+    """
+    return routes.shared_journeys(_sightings(spark, data_dir), WINDOW_S, gap_s, min_roads)
+
+
 def sightings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: rows, cars, roads, UTC days and the highest 90-second pair count.
 
@@ -373,6 +396,7 @@ __all__ = [
     "pruned_companion_pairs",
     "pruning_losses",
     "road_pair_hotspots",
+    "shared_journeys",
     "sightings_summary",
     "steady_companions",
     "top_pairs",

@@ -50,6 +50,8 @@ CASES = [
     (pairs.road_pair_hotspots, pairs.ROAD_PAIR_HOTSPOTS_SQL),
     (pairs.steady_companions, pairs.STEADY_COMPANIONS_SQL),
     (pairs.pruning_losses, pairs.PRUNING_LOSSES_SQL),
+    (pairs.shared_journeys, pairs.SHARED_JOURNEYS_SQL),
+    (daily.travel_times, daily.TRAVEL_TIMES_SQL),
     (daily.trip_flows, daily.TRIP_FLOWS_SQL),
     (convoys.convoy_routes, convoys.CONVOY_ROUTES_SQL),
     (baskets.headways, daily.HEADWAYS_SQL),
