@@ -100,8 +100,8 @@ def convoys(
     pairs connect whatever their counts: output ``convoy_id, cars, max_repeat_num``.
     ``convoy_id`` is the smallest car and ``cars`` are ascending.
 
-    ``drop_last_level`` leaves out the lowest level, as the original single-machine
-    merge did (it saved a level only when the next count began).
+    ``drop_last_level`` leaves out the lowest level, for results that are compared
+    with merges which save a level only when the next count begins.
     """
     if drop_last_level:
         lowest = pairs.agg(F.min("repeat_num").alias("repeat_num"))

@@ -1,8 +1,8 @@
 """Frequent cars and frequent sets of cars over baskets.
 
 * :func:`item_support` -- the number of baskets holding each car.
-* :func:`frequent_cars` -- cars in at least ``min_count`` baskets (the first pass
-  of Apriori, which is all the original frequent-car job computed).
+* :func:`frequent_cars` -- cars in at least ``min_count`` baskets, the first pass
+  of Apriori.
 * :func:`frequent_itemsets` -- every set of cars found together in at least a
   given number of baskets, mined with Spark ML's parallel FP-Growth.
 """

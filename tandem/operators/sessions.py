@@ -157,7 +157,8 @@ def baskets(
     ``cars`` holds the session's distinct cars in order of first appearance (by
     first ts, then car id). Per car the first ts is pre-aggregated, so a session's
     list is only as long as its distinct cars. ``drop_last_session`` removes each
-    road's last session before the two-row rule, as the original job did.
+    road's last session before the two-row rule: it may still have been open
+    when the log ended.
     """
     per_car = _per_car(rows, gap_s, block_s)
     out = (

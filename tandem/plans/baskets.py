@@ -222,8 +222,8 @@ def companion_sets(
     """Sets of cars found together in at least ``min_support`` of baskets; writes ``[[a, b]],freq`` lines.
 
     Baskets are stored first (a written table cuts the lineage), then FP-Growth mines them
-    in ``partitions`` parts. ``drop_last_session`` leaves out each road's last session, as the
-    original job did. Cars that always travel together in large groups have very many sets:
+    in ``partitions`` parts. ``drop_last_session`` leaves out each road's last session, which
+    may still have been open when the log ended. Cars that always travel together in large groups have very many sets:
     :func:`closed_companion_sets` lists each group once.
     """
     found = ss.baskets(_rows(spark, data_dir), GAP_S, drop_last_session=drop_last_session)

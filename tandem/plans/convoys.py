@@ -168,7 +168,7 @@ def convoys(
 ) -> DataFrame:
     """Convoys of pairs with more than ``more_than`` encounters, one set of groups per count level; writes convoy lines.
 
-    ``drop_last_level`` leaves out the lowest level, as the original merge did.
+    ``drop_last_level`` leaves out the lowest level.
     """
     pairs = enc.pair_counts(read_sightings(spark, data_dir), WINDOW_S, more_than)
     return _convoys_from_pairs(spark, pairs, "convoys", out=out, drop_last_level=drop_last_level)
@@ -272,7 +272,7 @@ def convoys_from_exports(
 
 
 def pruned_convoys(spark: SparkSession, data_dir: str, more_than: int | str = MORE_THAN, out: str | None = None) -> DataFrame:
-    """The full report flow: prune, count pairs above ``more_than``, merge equal counts into convoys.
+    """The full flow: prune, count pairs above ``more_than``, merge equal counts into convoys.
 
     Writes the pruned sightings by day, the pair file and the convoy lines.
     """

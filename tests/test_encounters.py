@@ -45,7 +45,7 @@ def test_boundaries(spark):
 
 
 def sample_rows():
-    """Rows whose 90 s pair counts are the original job's published 20-line output.
+    """Rows whose 90 s pair counts are those of a known list of 20 lines.
 
     Each car gets ``n`` sightings one second apart, so two cars on one road give
     ``n1 x n2`` encounters.
