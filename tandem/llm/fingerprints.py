@@ -24,9 +24,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.llm.minhash import band_keys, signatures
+from tandem.llm.minhash import band_keys, low_bytes, signatures
 from tandem.llm.near_duplicates import BANDS, linked_sets, set_digest
-from tandem.llm.tables import in_blocks, read_table, stored
+from tandem.llm.tables import in_blocks, in_frames, read_table, stored
 from tandem.llm.words import shingle_sets
 
 PERMUTATIONS = 128
@@ -35,11 +35,6 @@ BLOCK_CHARS = 16_000_000
 _NO_ID = -(1 << 63)
 
 
-def fingerprints(signature_rows: np.ndarray) -> np.ndarray:
-    """A row of :data:`PERMUTATIONS` bytes per signature."""
-    return signature_rows.view(np.uint8)[:, ::4]
-
-
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Estimated Jaccard similarity, from 0 to 1, of the texts behind two arrays of fingerprints."""
     equal = (a == b).mean(axis=1)
@@ -96,13 +91,13 @@ def _compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             continue
         sets = list(shingle_sets(texts))
         rows = signatures(sets, PERMUTATIONS)
-        prints = fingerprints(rows)
+        prints = low_bytes(rows)
         edited = [spliced(texts[i], texts[i + 1]) for i in own.tolist()]
-        edited_prints = fingerprints(signatures(list(shingle_sets(edited)), PERMUTATIONS))
+        edited_prints = low_bytes(signatures(list(shingle_sets(edited)), PERMUTATIONS))
         yield pd.DataFrame({
             "doc_id": frame["doc_id"].iloc[own].to_numpy(),
             "n_chars": [len(texts[i]) for i in own.tolist()],
-            "edited_sha256": [hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in edited],
+            "edited_sha256": [hashlib.sha256(t.encode("utf-8", "surrogatepass")).digest() for t in edited],
             "fingerprint": [p.tobytes() for p in prints[own]],
             "edited_fingerprint": [p.tobytes() for p in edited_prints],
             "near_edited": likeness(prints[own], edited_prints),
@@ -124,13 +119,14 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     of its own.
     """
     schema = (
-        "doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
+        "doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
         "near_edited double, near_next double, digest binary, bands array<long>"
     )
-    compared = stored(with_next(docs).mapInPandas(_compared, schema))
-    return compared.join(linked_sets(docs.select("doc_id", "text"), compared), "digest", "left").select(
-        "doc_id", "n_chars", "edited_sha256",
-        *(F.lower(F.hex(c)).alias(c) for c in ("fingerprint", "edited_fingerprint")),
+    compared = stored(in_frames(with_next(docs), _compared, schema))
+    sketches = compared.select("doc_id", "digest", "bands", F.col("fingerprint").alias("print"))
+    return compared.join(linked_sets(docs.select("doc_id", "text"), sketches), "digest", "left").select(
+        "doc_id", "n_chars",
+        *(F.lower(F.hex(c)).alias(c) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")),
         "near_edited", "near_next", F.coalesce("component", "doc_id").alias("class_id"),
     )
 

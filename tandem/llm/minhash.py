@@ -40,3 +40,8 @@ def band_keys(signature_rows: np.ndarray, bands: int) -> np.ndarray:
     for k in range(parts.shape[2]):
         keys = mix(keys ^ parts[:, :, k])
     return keys.view(np.int64)
+
+
+def low_bytes(signature_rows: np.ndarray) -> np.ndarray:
+    """One byte per position of each signature. Different values share it with a chance of 1 in 256."""
+    return (signature_rows & np.uint32(0xFF)).astype(np.uint8)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tandem.session import checkpoint_dir, table_path
 
@@ -13,6 +16,7 @@ from tandem.session import checkpoint_dir, table_path
 BLOCK_CHARS = 2_000_000
 #: Rows that it handles at most, however short their texts.
 BLOCK_ROWS = 2_000
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,9 +24,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, where a lost executor can't take it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once and kept in the shared checkpoint folder, where a lost executor can't take it.
+
+    The shuffle files behind it are removed at once instead of when the driver next collects garbage.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(_CLEAN_UP, None)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEAN_UP)
+        else:
+            spark.conf.set(_CLEAN_UP, before)
+
+
+def in_frames(df: DataFrame, step: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """``df.mapInPandas(step, schema)`` in which whole numbers stay exact beside nulls.
+
+    A column of whole numbers that holds a null arrives as Python numbers and None, not as floating point.
+    """
+    told = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for frame in step(batch.to_pandas(integer_object_nulls=True) for batch in batches):
+            yield pa.RecordBatch.from_pandas(frame, told, preserve_index=False)
+
+    return df.mapInArrow(run, schema)
 
 
 def in_blocks(frames: Iterator[pd.DataFrame], text: str = "text", chars: int = BLOCK_CHARS) -> Iterator[pd.DataFrame]:
