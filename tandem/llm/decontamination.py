@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tandem.llm.tables import in_blocks, read_table, stored
+from tandem.llm.tables import in_blocks, in_frames, read_table, stored
 from tandem.llm.words import NOT_ALPHANUMERIC, hash_words
 
 WINDOW_WORDS = 10
@@ -54,7 +54,7 @@ def _segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def positional_index(docs: DataFrame) -> DataFrame:
     """The stored index over ``docs(doc_id, text)``. Words are runs of ASCII letters, digits and all non-ASCII characters; A-Z count as a-z."""
-    return stored(docs.select("doc_id", "text").mapInPandas(_segments, INDEX_SCHEMA))
+    return stored(in_frames(docs.select("doc_id", "text"), _segments, INDEX_SCHEMA))
 
 
 def windows_of(words: np.ndarray, size: int) -> np.ndarray:
@@ -142,7 +142,7 @@ def _search(
                     for begin, end in _merged(np.concatenate(begins), np.concatenate(ends)):
                         doc = int(firsts.searchsorted(begin, "right")) - 1
                         rows.append((segment.doc_ids[doc], item, kind, begin - firsts[doc], end - firsts[doc]))
-        yield pd.DataFrame(rows, columns=["doc_id", "item_id", "kind", "begin", "end"])
+        yield pd.DataFrame(rows, columns=["doc_id", "item_id", "kind", "begin", "end"], dtype=object)
 
 
 def benchmark_matches(
@@ -169,7 +169,7 @@ def benchmark_matches(
             for r, a, b in zip(rows, first[:-1], first[1:], strict=True) if b > a
         ]
         if items:
-            found = found.union(index.mapInPandas(lambda frames, items=items: _search(frames, items, slop), schema))
+            found = found.union(in_frames(index, lambda frames, items=items: _search(frames, items, slop), schema))
     return found
 
 

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.llm.tables import in_blocks, read_table
+from tandem.llm.tables import in_blocks, in_frames, read_table
 from tandem.llm.words import mix
 
 UNDETERMINED = "und"
@@ -140,8 +140,8 @@ def learn(labelled: DataFrame, *, per_language: int = PER_LANGUAGE, in_all: int
                 packed = [np.packbits(row).tobytes() for row in there[has_letter]]
                 yield pd.DataFrame({"doc_id": frame["doc_id"][has_letter], "lang": frame["lang"][has_letter], "packed": packed})
 
-    sample = rows.where(place < share[F.col("lang")]).mapInPandas(vectors, "doc_id long, lang string, packed binary")
-    found = sorted(sample.limit(2 * in_all).collect(), key=lambda r: (r["doc_id"], r["lang"]))
+    sample = in_frames(rows.where(place < share[F.col("lang")]), vectors, "doc_id long, lang string, packed binary")
+    found = sorted(sample.limit(2 * in_all).collect(), key=lambda r: (r["doc_id"] is not None, r["doc_id"] or 0, r["lang"]))
     there = np.unpackbits(np.frombuffer(b"".join(r["packed"] for r in found), np.uint8)).reshape(-1, SLOTS)
     return fit(there, [r["lang"] for r in found])
 
@@ -158,7 +158,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             names, score = model.predict(frame["text"].tolist())
             yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": names, "score": score})
 
-    return docs.select("doc_id", "text").mapInPandas(predicted, "doc_id long, lang_pred string, score double")
+    return in_frames(docs.select("doc_id", "text"), predicted, "doc_id long, lang_pred string, score double")
 
 
 def held_out(doc_id: F.Column) -> F.Column:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tandem.llm.pieces import Memo, Merger, split
-from tandem.llm.tables import in_blocks, read_table
+from tandem.llm.tables import in_blocks, in_frames, read_table
 
 TIERS = (256, 512, 1024, 2048)
 END_ID = 1
@@ -182,7 +182,7 @@ def _packed(
                 doc_ids[doc], start, length, len(ids[doc]), ids[doc][start : start + length].tobytes(),
             ))
             offset += length
-    return pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMA.split(", ")])
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMA.split(", ")], dtype=object)
 
 
 def pack_documents(
@@ -230,7 +230,7 @@ def pack_documents(
         if ids:
             yield flush()
 
-    return docs.select("doc_id", "text").mapInPandas(packed, SCHEMA)
+    return in_frames(docs.select("doc_id", "text"), packed, SCHEMA)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

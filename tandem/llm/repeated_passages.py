@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tandem.llm.tables import in_blocks, read_table, stored
+from tandem.llm.tables import in_blocks, in_frames, read_table, stored
 from tandem.llm.words import _BASE, _INVERSE, _powers, mix
 
 LENGTH = 400
@@ -338,10 +338,10 @@ def remove_repeated(
                     at = max(at, end)
                 kept = b"".join([*kept, data[at:]])
                 rows.append((doc, len(data), len(data) - len(kept), spans, kept))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"], dtype=object)
 
-    return docs.join(removed, "place", "left").select("doc_id", "text", "runs").mapInPandas(
-        strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    return in_frames(
+        docs.join(removed, "place", "left").select("doc_id", "text", "runs"), strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
 

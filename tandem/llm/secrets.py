@@ -81,20 +81,22 @@ def update_ledger(docs: DataFrame, ledger: DataFrame | None = None, rules: tuple
     """The ledger with every text of ``docs(doc_id, text)`` scanned by every rule.
 
     ``ledger`` is what an earlier call returned, or None at first. Its entries are kept
-    as they are; only missing pairs of blob and rule version are scanned.
+    as they are; only missing pairs of blob and rule version are scanned. Documents without
+    an id are scanned like all others.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     blob = F.unhex(F.sha2("text", 256))
-    blobs = texts.where("doc_id IS NOT NULL").groupBy(blob.alias("blob")).agg(F.min("doc_id").alias("doc_id"))
+    blobs = texts.groupBy(blob.alias("blob")).agg(F.min("doc_id").alias("holder"))
     due = blobs.withColumn("rules", F.array(*(F.lit(r.version) for r in rules)))
     if ledger is not None:
         known = ledger.groupBy("blob").agg(F.collect_set("rule").alias("known"))
         due = due.join(known, "blob", "left").withColumn(
             "rules", F.array_except("rules", F.coalesce("known", F.array().cast("array<string>")))
         ).where(F.size("rules") > 0)
-    due = due.select("doc_id", "blob", "rules")
+    due = due.select("holder", "blob", "rules")
     scanned = (
-        texts.join(due, "doc_id").where(F.col("blob") == blob)
+        texts.join(due, F.col("doc_id").eqNullSafe(F.col("holder")) & (F.col("blob") == blob))
+        .select("blob", "text", "rules")
         .mapInPandas(lambda frames: _scan(frames, rules), LEDGER_SCHEMA)
         .dropDuplicates(["blob", "rule"])
     )

@@ -44,7 +44,8 @@ def stored(df: DataFrame) -> DataFrame:
 def in_frames(df: DataFrame, step: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
     """``df.mapInPandas(step, schema)`` in which whole numbers stay exact beside nulls.
 
-    A column of whole numbers that holds a null arrives as Python numbers and None, not as floating point.
+    A column of whole numbers that holds a null arrives as Python numbers and None, not as
+    floating point. Frames that ``step`` builds from such rows need the type ``object``.
     """
     told = to_arrow_schema(StructType.fromDDL(schema))
 

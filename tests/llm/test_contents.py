@@ -62,6 +62,8 @@ def test_secrets_are_found_redacted_and_scanned_once(spark):
     cleaned = secrets.find_secrets(docs).join(docs, "doc_id").select("doc_id", secrets.redacted(F.col("text"), F.col("findings")).alias("t"))
     texts = {r.doc_id: r.t for r in cleaned.collect()}
     assert texts[1] == "é [SECRET]' and token: token: abcdef" and texts[7] == "[SECRET]" and texts[2] == "[SECRET] [SECRET]"
+    unnamed = spark.createDataFrame([(None, "a token=abcdef"), (None, "a token=abcdef"), (None, "none"), (8, "none")], docs.schema)
+    assert sorted(len(r.findings) for r in secrets.find_secrets(unnamed).collect()) == [0, 0, 1, 1]
     ledger = secrets.update_ledger(docs)
     assert ledger.count() == 5 * len(secrets.RULES)
     assert secrets.update_ledger(docs, ledger).count() == ledger.count()
