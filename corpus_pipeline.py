@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and decides over all rows its predecessor
 left. Stages before the last return the columns of ``documents``; ``doc_id`` is unique.
+They drop documents without an id, on which no decision could be told.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """
     model = language.learn(docs)
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
+        return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model)
     return docs.join(found.where(F.col("lang_pred") != language.UNDETERMINED).select("doc_id"), "doc_id", "left_semi")
 
@@ -53,9 +54,11 @@ def unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a placeholder; no document is dropped."""
-    found = secrets.find_secrets(docs).where(F.size("findings") > 0).withColumnRenamed("findings", "_findings")
-    text = F.when(F.col("_findings").isNull(), F.col("text")).otherwise(secrets.redacted(F.col("text"), F.col("_findings")))
+    """Replace secrets in the texts by a placeholder; no document with an id is dropped."""
+    docs = docs.where("doc_id IS NOT NULL")
+    name = "_" * (1 + max(map(len, docs.columns)))  # longer than the name of any other column
+    found = secrets.find_secrets(docs).where(F.size("findings") > 0).withColumnRenamed("findings", name)
+    text = F.when(F.col(name).isNull(), F.col("text")).otherwise(secrets.redacted(F.col("text"), F.col(name)))
     cleaned = docs.join(found, "doc_id", "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
