@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tandem.functions.text import convoy_line
 from tandem.operators import components as cc
 from tandem.operators import encounters as enc
+from tandem.operators.mutual import mutual_groups
 from tandem.operators.prune import prune
 from tandem.operators.routes import shared_stops
 from tandem.operators.spanning import spanning_links
@@ -195,6 +196,11 @@ def convoys_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return cc.convoys(pairs, by_level=False)
 
 
+def mutual_companions(spark: SparkSession, data_dir: str, more_than: int | str = MORE_THAN) -> DataFrame:
+    """Groups in which every two cars met more than ``more_than`` times, so that no chance link merges two convoys."""
+    return mutual_groups(enc.unordered_pair_counts(read_sightings(spark, data_dir), WINDOW_S, more_than))
+
+
 def convoy_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per car in some convoy: how many level convoys hold it and the highest level."""
     out = output_dir(spark, "convoy_membership")
