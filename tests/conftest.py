@@ -33,8 +33,3 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def sightings_df(spark, rows):
-    """A sightings DataFrame ``(car_id, road_id, ts)`` from Python tuples."""
-    return spark.createDataFrame(rows, "car_id bigint, road_id bigint, ts bigint")

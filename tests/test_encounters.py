@@ -4,7 +4,7 @@ import collections
 import random
 
 import pytest
-from conftest import sightings_df
+from sample_rows import sightings_df
 
 from tandem.operators import encounters as enc
 from tandem.sources.tables import read_sightings
@@ -190,3 +190,22 @@ def test_car_lookups_do_not_shuffle_the_log(spark, data_root):
     plan = met._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_frequent_pairs_are_exact_and_chance_ones_stay_out_of_the_join(spark):
+    # most cars pass one busy intersection; some also drive together elsewhere, with repeated rows
+    rnd = random.Random(8)
+    rows = [(rnd.randint(1, 60), 1, rnd.randint(0, 3000)) for _ in range(600)]
+    for group in range(8):
+        for _ in range(rnd.randint(2, 12)):
+            road, ts = rnd.randint(2, 12), rnd.randint(0, 9000)
+            rows += [(group * 4 + k, road, ts + rnd.randint(0, 60)) for k in range(1, 4)]
+    rows += rnd.sample(rows, 60)
+    s, want = sightings_df(spark, rows), brute_pairs(rows)
+    for more_than in (0, 3, 6, 11, 25):
+        assert as_counter(enc.pair_counts(s, more_than=more_than)) == {p: n for p, n in want.items() if n > more_than}
+    # cars that pass the busy intersection a few times meet many others there, none of them often
+    chance = [(100 + k % 400, 1, rnd.randint(0, 3000)) for k in range(1200)]
+    weighted = enc.weighted_rows(sightings_df(spark, rows[-60:] + chance))
+    joined = enc.frequent_row_pairs(enc.bounded_rows(weighted), more_than=11).count()
+    assert joined < enc.unordered_row_pairs(weighted).count() / 10

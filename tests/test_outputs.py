@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import sightings_df
+from sample_rows import sightings_df
 
 from tandem.operators import components as cc
 from tandem.operators import prune as pr

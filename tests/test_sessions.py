@@ -4,7 +4,7 @@ import random
 import re
 
 import pytest
-from conftest import sightings_df
+from sample_rows import sightings_df
 
 from pyspark.sql import functions as F
 
