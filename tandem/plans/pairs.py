@@ -272,7 +272,7 @@ def daily_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_pairs(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` ordered pairs with most 90-second encounters, ranked."""
-    return enc.top_pairs(enc.pair_counts(_sightings(spark, data_dir), WINDOW_S), k)
+    return enc.top_pairs(enc.mirror(enc.highest_pair_counts(_sightings(spark, data_dir), WINDOW_S, k)), k)
 
 
 def car_companions(spark: SparkSession, data_dir: str, car_id: int = CHECK_CAR) -> DataFrame:
@@ -345,7 +345,7 @@ def sightings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("road_id").alias("n_roads"),
         F.countDistinct(floor_div("ts", 86400)).alias("n_days"),
     ).withColumn("max_repeat_num", F.lit(None).cast("long"))
-    top = enc.unordered_pair_counts(log_df.where(F.col("car_id").isNotNull()), WINDOW_S).agg(
+    top = enc.highest_pair_counts(log_df.where(F.col("car_id").isNotNull()), WINDOW_S).agg(
         F.max("repeat_num").alias("max_repeat_num")
     )
     for c in ("n_rows", "n_cars", "n_roads", "n_days"):

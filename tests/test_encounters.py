@@ -209,3 +209,15 @@ def test_frequent_pairs_are_exact_and_chance_ones_stay_out_of_the_join(spark):
     weighted = enc.weighted_rows(sightings_df(spark, rows[-60:] + chance))
     joined = enc.frequent_row_pairs(enc.bounded_rows(weighted), more_than=11).count()
     assert joined < enc.unordered_row_pairs(weighted).count() / 10
+
+
+def test_highest_counts_hold_all_ties_and_leave_rare_pairs_out(spark):
+    rnd = random.Random(4)
+    rows = [(rnd.randint(1, 80), 1, rnd.randint(0, 9000)) for _ in range(400)]
+    rows += [(car, 2, 1000 * k) for car in (91, 92, 93) for k in range(40)]
+    want = {p: n for p, n in brute_pairs(rows).items() if p[0] < p[1]}
+    got = as_counter(enc.highest_pair_counts(sightings_df(spark, rows), k=2))
+    assert {p: n for p, n in got.items() if n == 40} == {(91, 92): 40, (91, 93): 40, (92, 93): 40}
+    assert got.items() <= want.items() and len(got) < len(want) / 2
+    few = rows[:3]
+    assert as_counter(enc.highest_pair_counts(sightings_df(spark, few), k=9)) == {p: n for p, n in brute_pairs(few).items() if p[0] < p[1]}
