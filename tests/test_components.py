@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tandem.operators import components as cc
+from tandem.session import checkpoint_dir
 from test_encounters import SAMPLE_OUTPUT
 
 
@@ -109,3 +110,11 @@ def test_convoys_within_a_level_are_disjoint(spark):
                 assert not seen & set(r["cars"])
                 seen |= set(r["cars"])
                 assert r["convoy_id"] == min(r["cars"]) and len(r["cars"]) >= 2
+
+
+def test_rounds_send_no_nodes_through_the_driver(spark):
+    checkpoint_dir(spark)
+    edges = spark.createDataFrame([(1, k, k - 1) for k in range(2, 30)], "level int, src long, dst long")
+    for star in (cc._large_star, cc._small_star):
+        plan = star(edges, ["level"])._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
