@@ -221,3 +221,32 @@ def test_highest_counts_hold_all_ties_and_leave_rare_pairs_out(spark):
     assert got.items() <= want.items() and len(got) < len(want) / 2
     few = rows[:3]
     assert as_counter(enc.highest_pair_counts(sightings_df(spark, few), k=9)) == {p: n for p, n in brute_pairs(few).items() if p[0] < p[1]}
+
+
+def test_bounds_take_one_shuffle_of_the_rows_for_traffic_and_weights(spark, monkeypatch):
+    monkeypatch.setattr(enc, "stored_table", lambda df, name: df)
+    rows = enc.bounded_rows(enc.weighted_rows(sightings_df(spark, BOUNDARY_ROWS)))
+    got = {(r["car_id"], r["road_id"], r["ts"]): (r["left"], r["busier"], r["most"]) for r in rows.collect()}
+    assert got[5, 12, 2000] == (3, 0, 3)
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+
+
+def test_high_bounds_leave_counts_exact(spark):
+    # the same pairs meet at busy and quiet intersections, so each threshold cuts at another one
+    rnd = random.Random(31)
+    rows = [(rnd.randint(1, 25), rnd.choice([1, 1, 1, 1, 2, 2, 3, 4, 5]), rnd.randint(-2000, 2000)) for _ in range(900)]
+    rows += rnd.choices(rows, k=90)
+    s, want = sightings_df(spark, rows), brute_pairs(rows)
+    for more_than in (1, 2, 9, 40, 70, 100):
+        assert as_counter(enc.pair_counts(s, more_than=more_than)) == {p: n for p, n in want.items() if n > more_than}
+
+
+def test_frequent_counts_store_no_row_pairs(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(enc, "stored_table", lambda df, name: stored.setdefault(name, df))
+    s = sightings_df(spark, sample_rows())
+    assert as_counter(enc.unordered_pair_counts(s, more_than=400)) == {p: n for p, n in SAMPLE_OUTPUT.items() if n > 400}
+    # what is stored has a row for each pair of cars that may pass, not for each of their encounters
+    assert "row_pairs" not in stored
+    assert stored["possible_pairs"].count() <= len(SAMPLE_OUTPUT)
