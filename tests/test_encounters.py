@@ -7,6 +7,7 @@ import pytest
 from sample_rows import sightings_df
 
 from tandem.operators import encounters as enc
+from tandem.plans import pairs
 from tandem.sources.tables import read_sightings
 
 
@@ -250,3 +251,15 @@ def test_frequent_counts_store_no_row_pairs(spark, monkeypatch):
     # what is stored has a row for each pair of cars that may pass, not for each of their encounters
     assert "row_pairs" not in stored
     assert stored["possible_pairs"].count() <= len(SAMPLE_OUTPUT)
+
+
+@pytest.mark.parametrize(("job", "n_rows"), [
+    (pairs.trip_pair_counts, 2 * len(SAMPLE_OUTPUT)),
+])
+def test_jobs_of_frequent_pairs_store_no_row_pairs(spark, tmp_path, monkeypatch, job, n_rows):
+    stored, store = [], enc.stored_table
+    monkeypatch.setattr(enc, "stored_table", lambda df, name: stored.append(name) or store(df, name))
+    log = sightings_df(spark, sample_rows()).selectExpr("*", "timestamp_seconds(ts) AS recv_at")
+    log.write.parquet(f"{tmp_path}/sightings.parquet")
+    assert job(spark, str(tmp_path)).count() == n_rows
+    assert stored == ["bounded_rows", "possible_pairs"]
