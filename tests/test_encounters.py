@@ -255,6 +255,7 @@ def test_frequent_counts_store_no_row_pairs(spark, monkeypatch):
 
 @pytest.mark.parametrize(("job", "n_rows"), [
     (pairs.trip_pair_counts, 2 * len(SAMPLE_OUTPUT)),
+    (pairs.frequent_encounters, 2 * sum(SAMPLE_OUTPUT.values())),
 ])
 def test_jobs_of_frequent_pairs_store_no_row_pairs(spark, tmp_path, monkeypatch, job, n_rows):
     stored, store = [], enc.stored_table
