@@ -7,7 +7,7 @@ import pytest
 from sample_rows import sightings_df
 
 from tandem.operators import encounters as enc
-from tandem.plans import pairs
+from tandem.plans import convoys, pairs
 from tandem.sources.tables import read_sightings
 
 
@@ -256,6 +256,7 @@ def test_frequent_counts_store_no_row_pairs(spark, monkeypatch):
 @pytest.mark.parametrize(("job", "n_rows"), [
     (pairs.trip_pair_counts, 2 * len(SAMPLE_OUTPUT)),
     (pairs.frequent_encounters, 2 * sum(SAMPLE_OUTPUT.values())),
+    (convoys.mutual_companions, 5),
 ])
 def test_jobs_of_frequent_pairs_store_no_row_pairs(spark, tmp_path, monkeypatch, job, n_rows):
     stored, store = [], enc.stored_table
