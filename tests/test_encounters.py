@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import collections
 import random
+import re
 
 import pytest
 from sample_rows import sightings_df
@@ -265,3 +266,16 @@ def test_jobs_of_frequent_pairs_store_no_row_pairs(spark, tmp_path, monkeypatch,
     log.write.parquet(f"{tmp_path}/sightings.parquet")
     assert job(spark, str(tmp_path)).count() == n_rows
     assert stored == ["bounded_rows", "possible_pairs"]
+
+
+def shuffle_keys(df):
+    """Keys of the shuffles that ``df`` writes; one that is read twice is written once."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    found = [line.partition("- Exchange hashpartitioning(")[2] for line in plan.splitlines()]
+    return sorted(re.sub(r"#\d+L?|, \d+\).*", "", keys) for keys in found if keys)
+
+
+def test_both_sides_of_the_band_join_read_one_shuffle(spark):
+    joined = enc.unordered_row_pairs(enc.weighted_rows(sightings_df(spark, BOUNDARY_ROWS)))
+    assert shuffle_keys(joined) == ["road_id, bucket", "road_id, ts, car_id"]
