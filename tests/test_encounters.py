@@ -279,3 +279,12 @@ def shuffle_keys(df):
 def test_both_sides_of_the_band_join_read_one_shuffle(spark):
     joined = enc.unordered_row_pairs(enc.weighted_rows(sightings_df(spark, BOUNDARY_ROWS)))
     assert shuffle_keys(joined) == ["road_id, bucket", "road_id, ts, car_id"]
+
+
+def test_trips_are_made_distinct_in_the_shuffle_that_bounds_them(spark, tmp_path, monkeypatch):
+    stored, store = {}, enc.stored_table
+    monkeypatch.setattr(enc, "stored_table", lambda df, name: store(stored.setdefault(name, df), name))
+    log = sightings_df(spark, sample_rows() * 2).selectExpr("*", "timestamp_seconds(ts) AS recv_at")
+    log.write.parquet(f"{tmp_path}/sightings.parquet")
+    assert as_counter(pairs.trip_pair_counts(spark, str(tmp_path))) == as_counter(enc.pair_counts(sightings_df(spark, set(sample_rows())), more_than=20))
+    assert shuffle_keys(stored["bounded_rows"]) == ["car_id", "road_id"]
