@@ -288,3 +288,15 @@ def test_trips_are_made_distinct_in_the_shuffle_that_bounds_them(spark, tmp_path
     log.write.parquet(f"{tmp_path}/sightings.parquet")
     assert as_counter(pairs.trip_pair_counts(spark, str(tmp_path))) == as_counter(enc.pair_counts(sightings_df(spark, set(sample_rows())), more_than=20))
     assert shuffle_keys(stored["bounded_rows"]) == ["car_id", "road_id"]
+
+
+def test_chance_companions_of_listed_cars_are_not_counted(spark, monkeypatch):
+    # a listed car drives with car 2 and meets all others once or twice
+    rnd = random.Random(12)
+    rows = [(car, road, 1000 * road) for road in range(30) for car in (1, 2)]
+    rows += [(10 + k % 300, 40, rnd.randint(0, 3000)) for k in range(600)] + [(1, 40, 100 * k) for k in range(30)]
+    stored = {}
+    monkeypatch.setattr(enc, "stored_table", lambda df, name: stored.setdefault(name, df))
+    found = enc.companions_of_set(sightings_df(spark, rows), spark.createDataFrame([(1,), (1,), (10,)], "car_id long"), more_than=20)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, brute_pairs(rows)[1, 2])]
+    assert stored["possible_pairs"].count() == 1
