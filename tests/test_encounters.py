@@ -300,3 +300,15 @@ def test_chance_companions_of_listed_cars_are_not_counted(spark, monkeypatch):
     found = enc.companions_of_set(sightings_df(spark, rows), spark.createDataFrame([(1,), (1,), (10,)], "car_id long"), more_than=20)
     assert [tuple(r) for r in found.collect()] == [(1, 2, brute_pairs(rows)[1, 2])]
     assert stored["possible_pairs"].count() == 1
+
+
+def test_a_repeated_row_does_not_let_chance_pairs_into_the_join(spark):
+    # each car passes one busy intersection twelve times, far apart, and one of its rows is there twice
+    rnd = random.Random(5)
+    rows = [(car, 1, 1000 * k + rnd.randint(0, 300)) for car in range(40) for k in range(12)]
+    rows += rows[::12]
+    bounded = enc.bounded_rows(enc.weighted_rows(sightings_df(spark, rows)))
+    assert {(r["left"], r["most"], r["again"]) for r in bounded.collect()} == {(13, 2, 1)}
+    assert enc.frequent_row_pairs(bounded, more_than=20).count() == 0
+    want = {p: n for p, n in brute_pairs(rows).items() if n > 10}
+    assert want and as_counter(enc.pair_counts(sightings_df(spark, rows), more_than=10)) == want
