@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -51,3 +52,47 @@ def test_stops_are_numbered_across_days(spark):
     assert [(r["stop_no"], r["road_id"], r["start_ts"], r["end_ts"], r["cars"]) for r in got] == [
         (1, 10, 100, 189, [1, 2]), (2, 5, 86500, 86501, [1, 2]), (3, 10, 86500, 86500, [1, 2]),
     ]
+
+
+def journeys(rows, window_s, gap_s, min_roads):
+    """Every two cars' meetings, walked through in order of time."""
+    met = {}
+    for a in rows:
+        for b in rows:
+            if a[0] < b[0] and a[1] == b[1] and abs(a[2] - b[2]) < window_s:
+                met.setdefault((a[0], b[0]), set()).add((max(a[2], b[2]), a[1]))
+    found = set()
+    for pair, meetings in met.items():
+        last, groups = None, []
+        for ts, road in sorted(meetings):
+            if last is None or ts - last >= gap_s:
+                groups.append([])
+            groups[-1].append((ts, road))
+            last = ts
+        for group in groups:
+            roads = tuple(dict.fromkeys(road for _, road in group))
+            if len(roads) >= min_roads:
+                found.add((*pair, group[0][0], group[-1][0], roads))
+    return found
+
+
+@pytest.mark.parametrize("min_roads", [2, 3])
+def test_journeys_equal_a_walk_through_all_meetings(spark, min_roads):
+    # waits at one intersection, gaps at their limits, repeated rows, and cars that overtake each other
+    rnd = random.Random(min_roads)
+    rows = [(rnd.randint(1, 9), rnd.randint(1, 5), rnd.randint(-3000, 9000)) for _ in range(250)]
+    rows += [(20 + k, road, 300 * step + rnd.choice([0, 9, 10])) for k in range(3) for step, road in enumerate([1, 1, 2, 2, 1, 3, 4])]
+    rows += rnd.sample(rows, 30)
+    found = routes.shared_journeys(spark.createDataFrame(rows, S), 10, 300, min_roads).collect()
+    got = [(r["car_id1"], r["car_id2"], r["start_ts"], r["end_ts"], tuple(r["road_ids"])) for r in found]
+    assert len(got) == len(set(got)) and set(got) == journeys(rows, 10, 300, min_roads)
+
+
+def test_chance_meetings_are_not_sorted_into_journeys(spark, monkeypatch):
+    # cars 1 and 2 drive together; all others pass one intersection at the same time, then go different ways
+    rows = [(car, road, 200 * road) for car in (1, 2) for road in range(1, 5)]
+    rows += [(car, road, 200 * k) for car in range(10, 60) for k, road in enumerate([1, 100 + car, 200 + car])]
+    stored, store = {}, routes.stored_table
+    monkeypatch.setattr(routes, "stored_table", lambda df, name: stored.setdefault(name, store(df, name)))
+    assert [tuple(r["road_ids"]) for r in routes.shared_journeys(spark.createDataFrame(rows, S)).collect()] == [(1, 2, 3, 4)]
+    assert stored["meetings"].count() == 4
