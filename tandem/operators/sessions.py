@@ -52,6 +52,32 @@ def _distinct(rows: DataFrame) -> DataFrame:
     return rows.select("road_id", "ts", "car_id").distinct()
 
 
+def _block_edges(per_block: DataFrame, gap_s: int) -> DataFrame:
+    """What each block takes from its road's other blocks.
+
+    Columns: the times next to the block (``prev_block_last``, ``next_block_first``), its first
+    time if that starts a session (``first_start``), and the last start before the block.
+    """
+    w_blocks = Window.partitionBy("road_id").orderBy("block")
+    per_block = per_block.withColumn("prev_block_last", F.lag("last_ts").over(w_blocks)).withColumn(
+        "next_block_first", F.lead("first_ts").over(w_blocks)
+    )
+    per_block = per_block.withColumn(
+        "first_start",
+        F.when(
+            F.col("prev_block_last").isNull() | (F.col("first_ts") - F.col("prev_block_last") >= gap_s),
+            F.col("first_ts"),
+        ),
+    )
+    per_block = per_block.withColumn(
+        "carried_start",
+        F.last(F.coalesce("last_inner_start", "first_start"), ignorenulls=True).over(
+            w_blocks.rowsBetween(Window.unboundedPreceding, -1)
+        ),
+    )
+    return per_block.select("road_id", "block", "prev_block_last", "next_block_first", "first_start", "carried_start")
+
+
 def _stamps(rows: DataFrame, gap_s: int, block_s: int) -> DataFrame:
     """Per distinct ``(road_id, ts)``: ``first_car``, ``prev_ts`` and ``session_start``.
 
@@ -79,22 +105,7 @@ def _stamps(rows: DataFrame, gap_s: int, block_s: int) -> DataFrame:
         F.max("ts").alias("last_ts"),
         F.max("inner_start").alias("last_inner_start"),
     )
-    w_blocks = Window.partitionBy("road_id").orderBy("block")
-    per_block = per_block.withColumn("prev_block_last", F.lag("last_ts").over(w_blocks))
-    per_block = per_block.withColumn(
-        "first_start",
-        F.when(
-            F.col("prev_block_last").isNull() | (F.col("first_ts") - F.col("prev_block_last") >= gap_s),
-            F.col("first_ts"),
-        ),
-    )
-    per_block = per_block.withColumn(
-        "carried_start",
-        F.last(F.coalesce("last_inner_start", "first_start"), ignorenulls=True).over(
-            w_blocks.rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    )
-    edges = per_block.select("road_id", "block", "prev_block_last", "first_start", "carried_start")
+    edges = _block_edges(per_block, gap_s)
     return stamps.join(edges, ["road_id", "block"]).select(
         "road_id", "ts", "first_car",
         F.coalesce("prev_in_block", "prev_block_last").alias("prev_ts"),
@@ -180,10 +191,35 @@ def baskets(
 
 
 def basket_members(rows: DataFrame, gap_s: int = DEFAULT_GAP_S, block_s: int = DEFAULT_BLOCK_S) -> DataFrame:
-    """One row per basket and car in it, ``road_id, session_start, car_id``; no list of cars is built."""
-    per_car = _per_car(rows, gap_s, block_s)
-    kept = per_car.groupBy("road_id", "session_start").agg(F.sum("n").alias("n_rows")).where(F.col("n_rows") >= 2)
-    return per_car.join(kept, ["road_id", "session_start"], "left_semi").select("road_id", "session_start", "car_id")
+    """One row per basket and car in it, ``road_id, session_start, car_id``; no list of cars is built.
+
+    A block's rows are brought together once. There each row finds the times before and after
+    it, which tell its session and whether it is alone, so rows need no join with their stamps.
+    """
+    # rows and block edges read one shuffle if both leave out what their join would
+    placed = rows.select("road_id", floor_div("ts", block_s).alias("block"), "ts", "car_id").where(
+        F.col("road_id").isNotNull() & F.col("block").isNotNull()
+    )
+    block = Window.partitionBy("road_id", "block")
+    along, copies = block.orderBy("ts"), block.orderBy("ts", "car_id")
+    row = F.struct("ts", "car_id")
+    placed = (
+        placed.repartition("road_id", "block")
+        # copies follow each other, so the sort that the windows need anyway finds them
+        .withColumn("copy", F.lag(row).over(copies).eqNullSafe(row)).where(~F.col("copy"))
+        .withColumn("prev_ts", F.lag("ts").over(along))
+        .withColumn("next_ts", F.lead("ts").over(along))
+        .withColumn("inner_start", F.when(F.col("ts") - F.col("prev_ts") >= gap_s, F.col("ts")))
+        .withColumn("running_start", F.max("inner_start").over(along))
+    )
+    per_block = placed.groupBy("road_id", "block").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.max("inner_start").alias("last_inner_start")
+    )
+    before = F.col("ts") - F.coalesce("prev_ts", "prev_block_last") < gap_s
+    after = F.coalesce("next_ts", "next_block_first") - F.col("ts") < gap_s
+    return placed.join(_block_edges(per_block, gap_s), ["road_id", "block"]).where(before | after).select(
+        "road_id", F.coalesce("running_start", "first_start", "carried_start").alias("session_start"), "car_id"
+    ).distinct()
 
 
 def basket_sizes(baskets_df: DataFrame) -> DataFrame:

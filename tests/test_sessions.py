@@ -121,3 +121,19 @@ def test_session_windows_are_partitioned(spark):
     assert specs and all(s.strip() for s in specs)  # every window has partition keys
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
         assert bad not in plan
+
+
+@pytest.mark.parametrize("block_s", [1, 45, 900])
+def test_basket_members_equal_baskets_and_take_one_shuffle_of_the_rows(spark, block_s):
+    rnd = random.Random(block_s)
+    rows = [(rnd.randint(1, 12), rnd.randint(1, 3), rnd.randint(-3000, 6000)) for _ in range(300)]
+    # a lone row that is there three times is still alone
+    rows += rnd.sample(rows, 60) + [(99, 4, 100)] * 3
+    log = sightings_df(spark, rows)
+    members = ss.basket_members(log, 60, block_s)
+    want = {(b["road_id"], b["start_ts"], car) for b in ss.baskets(log, 60).collect() for car in b["cars"]}
+    got = [tuple(m) for m in members.collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    plan = members._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    shuffles = [line for line in plan.splitlines() if "- Exchange hashpartitioning(road_id" in line]
+    assert len(shuffles) <= 4 and "ReusedExchange" in plan
